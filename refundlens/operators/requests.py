@@ -26,17 +26,8 @@ def _when_status(statuses, value):
     return F.when(F.col("status").isin(statuses), value)
 
 
-def request_state(events: DataFrame) -> DataFrame:
-    """Current state of every refund request, rebuilt from its events.
-
-    status is that of the latest event (ties: larger event_id); timestamps are
-    the first submitted, decided (approved or rejected) and paid events;
-    granted_amount is the latest approval's amount, 0 after a final rejection,
-    null while undecided. Identity columns come from the submitted event.
-    """
-    ev = distinct_events(
-        events, "request_id", "order_id", "Customer_ID", "status", "event_time", "amount", "channel"
-    )
+def request_state_aggregates():
+    """Aggregates of a request's events that copies and arrival order cannot change."""
 
     def sub(c):
         return F.min_by(F.col(c), _when_status("submitted", _key()))
@@ -44,7 +35,7 @@ def request_state(events: DataFrame) -> DataFrame:
     def any_(c):
         return F.min_by(F.col(c), _key())
 
-    per = ev.groupBy("request_id").agg(
+    return [
         F.max_by("status", _key()).alias("status"),
         F.min(_when_status("submitted", F.col("event_time"))).alias("submitted_at"),
         F.min(_when_status(DECISIONS, F.col("event_time"))).alias("decided_at"),
@@ -52,19 +43,32 @@ def request_state(events: DataFrame) -> DataFrame:
         sub("amount").alias("requested_amount"),
         F.max_by(F.col("status"), _when_status(DECISIONS, _key())).alias("_final"),
         F.max_by(F.col("amount"), _when_status("approved", _key())).alias("_approved_amount"),
-        F.coalesce(sub("order_id"), any_("order_id")).alias("order_id"),
-        F.coalesce(sub("Customer_ID"), any_("Customer_ID")).alias("Customer_ID"),
-        F.coalesce(sub("channel"), any_("channel")).alias("channel"),
-    )
+        sub("order_id").alias("_sub_order_id"),
+        any_("order_id").alias("_any_order_id"),
+        sub("Customer_ID").alias("_sub_customer"),
+        any_("Customer_ID").alias("_any_customer"),
+        sub("channel").alias("_sub_channel"),
+        any_("channel").alias("_any_channel"),
+    ]
+
+
+REQUEST_STATE_DDL = (
+    "request_id bigint, order_id string, Customer_ID string, channel string, status string, "
+    "submitted_at timestamp, decided_at timestamp, paid_at timestamp, requested_amount double, granted_amount double"
+)
+
+
+def finish_request_state(per: DataFrame) -> DataFrame:
+    """Turns the per-request aggregates into the request state columns."""
     granted = (
         F.when(F.col("_final") == "rejected", F.lit(0.0))
         .when(F.col("_final") == "approved", F.col("_approved_amount"))
     )
     return per.select(
         "request_id",
-        "order_id",
-        "Customer_ID",
-        "channel",
+        F.coalesce("_sub_order_id", "_any_order_id").alias("order_id"),
+        F.coalesce("_sub_customer", "_any_customer").alias("Customer_ID"),
+        F.coalesce("_sub_channel", "_any_channel").alias("channel"),
         "status",
         "submitted_at",
         "decided_at",
@@ -74,6 +78,21 @@ def request_state(events: DataFrame) -> DataFrame:
     )
 
 
+def request_state(events: DataFrame) -> DataFrame:
+    """Current state of every refund request, rebuilt from its events.
+
+    status is that of the latest event (ties: larger event_id); timestamps are
+    the first submitted, decided (approved or rejected) and paid events;
+    granted_amount is the latest approval's amount, 0 after a final rejection,
+    null while undecided. Identity columns come from the submitted event,
+    else from the earliest event.
+    """
+    ev = distinct_events(
+        events, "request_id", "order_id", "Customer_ID", "status", "event_time", "amount", "channel"
+    )
+    return finish_request_state(ev.groupBy("request_id").agg(*request_state_aggregates()))
+
+
 def late_refund_events(events: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
     """Distinct events whose arrival trails their event time by more than the threshold."""
     ev = distinct_events(events, "request_id", "status", "event_time", "received_at")
@@ -235,3 +254,63 @@ def customer_request_stats(events: DataFrame) -> DataFrame:
         F.count_if(F.col("final") == "rejected").alias("rejected_requests"),
         F.sum("paid").alias("paid_amount"),
     )
+
+
+def _window_micros(days: float) -> int:
+    return int(days * 24 * 3600 * 1_000_000)
+
+
+def sliding_window_alerts(submitted: DataFrame, n: int = 3, window_days: float = 7.0, targets: DataFrame | None = None) -> DataFrame:
+    """Earliest time each customer reaches n submitted requests within the window.
+
+    For every submitted event at time t, the events of the same customer in
+    (t - window, t] are counted. Time is cut into buckets one window wide; an
+    event is the target in its own bucket and context for the next one, so
+    each count only needs its own and the previous bucket. Window partitions
+    are (customer, bucket): a very active customer is spread over many
+    buckets instead of landing in one task, and no pairs of events are formed.
+
+    `targets`, when given, is a set of (Customer_ID, bucket) pairs: only those
+    target buckets are evaluated (used to re-evaluate what new events touch).
+    """
+    w = _window_micros(window_days)
+    t = F.unix_micros(F.col("event_time").cast("timestamp"))
+    ev = submitted.select("Customer_ID", "event_time", t.alias("t"), F.floor(t / F.lit(w)).cast("long").alias("b"))
+    rows = ev.select(
+        "Customer_ID",
+        "event_time",
+        "t",
+        F.explode(
+            F.array(
+                F.struct(F.col("b").alias("bucket"), F.lit(True).alias("target")),
+                F.struct((F.col("b") + 1).alias("bucket"), F.lit(False).alias("target")),
+            )
+        ).alias("x"),
+    ).select("Customer_ID", "event_time", "t", "x.bucket", "x.target")
+    if targets is not None:
+        rows = rows.join(targets.select("Customer_ID", "bucket").distinct(), ["Customer_ID", "bucket"], "left_semi")
+    frame = Window.partitionBy("Customer_ID", "bucket").orderBy("t").rangeBetween(-(w - 1), 0)
+    counted = rows.withColumn("in_window", F.count(F.lit(1)).over(frame)).where(
+        F.col("target") & (F.col("in_window") >= F.lit(n))
+    )
+    return counted.groupBy("Customer_ID").agg(
+        F.min("event_time").alias("alert_time"),
+        F.min_by("in_window", F.col("t")).alias("requests_in_window"),
+    )
+
+
+def repeat_request_alerts(events: DataFrame, n: int = 3, window_days: float = 7.0) -> DataFrame:
+    """Customers who submit at least n refund requests within a sliding window."""
+    ev = distinct_events(events, "Customer_ID", "status", "event_time").where(F.col("status") == "submitted")
+    return sliding_window_alerts(ev, n, window_days)
+
+
+def daily_event_counts(events: DataFrame, lateness_days: float = 7.0) -> DataFrame:
+    """Events and amounts per (event day, status), excluding events that arrived too late."""
+    ev = distinct_events(events, "status", "event_time", "received_at", "amount")
+    on_time = (F.unix_micros("received_at") - F.unix_micros("event_time")) <= F.lit(_window_micros(lateness_days))
+    return (
+        ev.where(on_time)
+        .groupBy(F.to_date("event_time").alias("day"), "status")
+        .agg(F.count(F.lit(1)).alias("events"), F.sum(F.col("amount").cast("decimal(18,2)")).cast("double").alias("amount"))
+    )

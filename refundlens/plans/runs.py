@@ -309,3 +309,42 @@ def customer_refund_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_order_exports(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     return jobs.run_ingest_order_exports(spark, _lines(spark, tables_dir), _root(spark, "ingest_order_exports", output_root))
+
+
+# Streaming and incremental jobs (each reads its table as a file stream)
+
+
+def dedup_refund_events(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    from refundlens.streaming import events
+
+    return events.dedup_refund_events(spark, f"{tables_dir}/refund_requests.parquet", output_root)
+
+
+def refund_request_status_upsert(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    from refundlens.streaming import events
+
+    return events.refund_request_status_upsert(spark, f"{tables_dir}/refund_requests.parquet", output_root)
+
+
+def refund_events_daily_stream(spark: SparkSession, tables_dir: str, lateness_days: float = 7.0, output_root: str | None = None) -> DataFrame:
+    from refundlens.streaming import events
+
+    return events.refund_events_daily_stream(spark, f"{tables_dir}/refund_requests.parquet", lateness_days, output_root)
+
+
+def repeat_request_alerts(spark: SparkSession, tables_dir: str, n: int = 3, window_days: float = 7.0, output_root: str | None = None) -> DataFrame:
+    from refundlens.streaming import events
+
+    return events.repeat_request_alerts(spark, f"{tables_dir}/refund_requests.parquet", n, window_days, output_root)
+
+
+def incremental_customer_stats(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    from refundlens.streaming import incremental
+
+    return incremental.incremental_customer_stats(spark, f"{tables_dir}/food_orders.parquet", output_root)
+
+
+def incremental_export_ingest(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    from refundlens.streaming import incremental
+
+    return incremental.incremental_export_ingest(spark, f"{tables_dir}/order_export_lines.parquet", output_root)
