@@ -348,3 +348,53 @@ def incremental_export_ingest(spark: SparkSession, tables_dir: str, output_root:
     from refundlens.streaming import incremental
 
     return incremental.incremental_export_ingest(spark, f"{tables_dir}/order_export_lines.parquet", output_root)
+
+
+# Complaint text, models and synthetic labels
+
+
+def complaint_term_counts(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
+    from refundlens.operators import complaints
+
+    return complaints.complaint_term_counts(_orders(spark, tables_dir), k)
+
+
+def reused_complaint_texts(spark: SparkSession, tables_dir: str, min_customers: int = 2) -> DataFrame:
+    from refundlens.operators import complaints
+
+    return complaints.reused_complaint_texts(_orders(spark, tables_dir), min_customers)
+
+
+def near_duplicate_complaints(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
+    from refundlens.operators import complaints
+
+    return complaints.near_duplicate_complaints(_orders(spark, tables_dir), threshold)
+
+
+def abuse_model_training(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    from refundlens.operators import abuse_model
+
+    path = model_path or outputs.default_output_root(spark, "abuse_model")
+    scores, _ = abuse_model.train_abuse_model(spark, _orders(spark, tables_dir), _reviews(spark, tables_dir), path)
+    return scores
+
+
+def abuse_model_scoring(spark: SparkSession, tables_dir: str, model_path: str | None = None, k: int | None = None, output_root: str | None = None) -> DataFrame:
+    """Scores customers with the saved model, training one first if none is saved yet."""
+    from refundlens.operators import abuse_model
+
+    path = model_path or outputs.default_output_root(spark, "abuse_model")
+    if not outputs.path_exists(spark, f"{path}/pipeline"):
+        abuse_model.train_abuse_model(spark, _orders(spark, tables_dir), _reviews(spark, tables_dir), path)
+    scores = abuse_model.score_customers(spark, _orders(spark, tables_dir), path, k)
+    out = _root(spark, "abuse_scores", output_root)
+    outputs.write_table(scores, out)
+    return spark.read.parquet(out)
+
+
+def synthesize_refund_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels the orders parsed from the export lines, which carry no customers or refunds."""
+    from refundlens.operators import labelling
+    from refundlens.sources.exports import parse_export_lines
+
+    return labelling.synthesize_refund_labels(parse_export_lines(_lines(spark, tables_dir)))
