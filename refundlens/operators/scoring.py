@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refundlens.config import DEFAULT_RISK, RiskConfig
-from refundlens.functions.expressions import round_even, score_tier
+from refundlens.functions.expressions import percent, round_even, score_tier
 from refundlens.operators.customers import rounded_flag
 from refundlens.operators.signals import customer_reason_rollup, latest_city, with_signals
 
@@ -60,17 +60,21 @@ def weighted_score(weights, prefix: str = "Scaled_"):
     return round_even(total, 2)
 
 
-def scored_suspects(orders: DataFrame, config: RiskConfig = DEFAULT_RISK, length_digits: int | None = None) -> DataFrame:
-    """Flagged customers with their signals, score and score tier (unsorted)."""
+def flagged_signals(orders: DataFrame, config: RiskConfig = DEFAULT_RISK, length_digits: int | None = None) -> DataFrame:
+    """Flagged customers with their four signals, missing signals set to 0."""
     rollup = customer_reason_rollup(orders).withColumn(
-        "Refund_Rate", round_even(F.col("Total_Refunds").cast("double") / F.col("Total_Orders") * F.lit(100.0), 2)
+        "Refund_Rate", round_even(percent("Total_Refunds", "Total_Orders"), 2)
     )
     flagged = with_signals(
         rollup.filter(rounded_flag(min_orders=config.min_orders, min_rate=config.min_rate)), length_digits
     )
+    return flagged.fillna(0, subset=[c for c, _ in config.weights])
+
+
+def scored_suspects(orders: DataFrame, config: RiskConfig = DEFAULT_RISK, length_digits: int | None = None) -> DataFrame:
+    """Flagged customers with their signals, score and score tier (unsorted)."""
     signals = [c for c, _ in config.weights]
-    filled = flagged.fillna(0, subset=signals)
-    scaled = minmax_scale(filled, signals)
+    scaled = minmax_scale(flagged_signals(orders, config, length_digits), signals)
     score = weighted_score(config.weights)
     return scaled.select(
         *[c for c in SUSPECT_COLUMNS if c != "Fraud_Risk_Score"],
@@ -91,7 +95,7 @@ def customer_risk_table(orders: DataFrame, config: RiskConfig = DEFAULT_RISK) ->
     The latest city is computed only over orders of flagged customers.
     """
     s = scored_suspects(orders, config, length_digits=None)
-    city = latest_city(orders, s.select("Customer_ID"))
+    city = latest_city(orders, flagged_signals(orders, config, length_digits=None).select("Customer_ID"))
     return (
         s.join(city, "Customer_ID", "left")
         .select(*RISK_TABLE_COLUMNS)

@@ -60,13 +60,29 @@ def ddl(columns) -> str:
     return ", ".join(f"`{name}` {typ}" for name, typ in columns)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a scan that yields fewer partitions than there are cores.
+
+    A table stored as one unsplittable file (a single row group) is read by
+    one task, which would also run every map-side step after it. Such small
+    inputs are round-robin repartitioned to the default parallelism; inputs
+    that already have enough partitions, as any large table does, are left
+    untouched, so no shuffle is added at scale. Catalyst still prunes
+    columns below the repartition.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def _typed(df: DataFrame, columns) -> DataFrame:
     present = set(df.columns)
     exprs = [
         (F.col(name).cast(typ) if name in present else F.lit(None).cast(typ)).alias(name)
         for name, typ in columns
     ]
-    return df.select(*exprs)
+    return spread(df).select(*exprs)
 
 
 def read_food_orders(spark: SparkSession, path: str) -> DataFrame:
