@@ -2,7 +2,9 @@
 
 Files carry a header, day-first dates, True/False booleans and empty fields
 for missing values. Text is quoted with doubled quotes and may hold commas,
-quotes and line breaks; leading and trailing blanks are kept.
+quotes and line breaks; leading and trailing blanks are kept. A missing
+value and an empty text are both written as an empty field and both read
+back as null.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ CSV_OPTIONS = {
     "dateFormat": "dd-MM-yyyy",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "nullValue": "",
+    "emptyValue": "",
 }
 
 CLEAN_ORDER_DDL = (
