@@ -8,6 +8,7 @@ candidate group, which keeps the output linear in the number of texts.
 
 from __future__ import annotations
 
+import functools
 import unicodedata
 
 import pandas as pd
@@ -21,12 +22,24 @@ from refundlens.sources.tables import distinct_orders
 TERM_PATTERN = r"[\p{L}\p{M}\p{Nd}]+"
 
 
-@pandas_udf("string")
-def nfc_lower(texts: pd.Series) -> pd.Series:
-    """Unicode lower-casing followed by NFC normalization, one Arrow batch at a time."""
+def _nfc_lower_batch(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: None if t is None else unicodedata.normalize("NFC", t.lower()))
 
 
+@functools.cache
+def _nfc_lower_udf():
+    return pandas_udf(_nfc_lower_batch, "string")
+
+
+def nfc_lower(c):
+    """Unicode lower-casing followed by NFC normalization, one Arrow batch at a time.
+
+    Spark has no Unicode normalization function, so this one step runs as a
+    vectorized pandas UDF; everything around it stays in Spark expressions.
+    """
+    return _nfc_lower_udf()(F.col(c) if isinstance(c, str) else c)
+
+
 def normalized_text(c):
     """Complaint text trimmed, inner white space collapsed to one space, lower-cased."""
     collapsed = F.regexp_replace(F.col(c), r"(?U)\s+", " ")
