@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from refundlens.functions.expressions import cents, hours_between, seconds_between
+from refundlens.operators.ranking import exact_quantiles
 from refundlens.sources.tables import distinct_events
 
 DECISIONS = ("approved", "rejected")
@@ -114,18 +115,21 @@ def request_decisions(events: DataFrame) -> DataFrame:
 
 
 def refund_decision_latency(events: DataFrame) -> DataFrame:
-    """Decided requests per channel with mean, median and 90th percentile wait in hours."""
+    """Decided requests per channel with mean, median and 90th percentile wait in hours.
+
+    The percentiles are exact; a channel holding most requests is still split
+    over many tasks (see exact_quantiles).
+    """
     d = request_decisions(events).where(
         F.col("submitted_at").isNotNull()
         & F.col("decided_at").isNotNull()
         & (F.col("decided_at") >= F.col("submitted_at"))
     )
-    h = hours_between("submitted_at", "decided_at")
-    return d.groupBy("channel").agg(
-        F.count(F.lit(1)).alias("decided_requests"),
-        F.avg(h).alias("mean_hours"),
-        F.percentile(h, 0.5).alias("p50_hours"),
-        F.percentile(h, 0.9).alias("p90_hours"),
+    h = d.select("channel", hours_between("submitted_at", "decided_at").alias("hours"))
+    counts = h.groupBy("channel").agg(F.count(F.lit(1)).alias("decided_requests"), F.avg("hours").alias("mean_hours"))
+    quantiles = exact_quantiles(h, ["channel"], "hours", [0.5, 0.9], ["p50_hours", "p90_hours"])
+    return counts.join(quantiles, "channel", "left").select(
+        "channel", "decided_requests", "mean_hours", "p50_hours", "p90_hours"
     )
 
 

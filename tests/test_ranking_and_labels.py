@@ -46,3 +46,18 @@ def test_labels_follow_segment_probabilities(spark):
     assert no_refund.where(F.col("Refund_Reason").isNotNull() | (F.col("Refund_Amount") != 0)).count() == 0
     abusers = labelled.where((F.col("Segment") == "High") & F.col("Refund_Requested"))
     assert {r[0] for r in abusers.select("Refund_Reason").distinct().collect()} == {"Item Not Received", "Wrong Item"}
+
+
+def test_exact_quantiles_match_percentile_with_a_hot_group(spark):
+    from refundlens.operators.ranking import exact_quantiles
+
+    # One hot group holds most rows; one group has a null key and one a single value.
+    df = spark.range(0, 30000).select(
+        F.when(F.col("id") % 10 < 8, F.lit("hot")).when(F.col("id") % 10 == 8, F.lit(None)).otherwise(F.lit("cold")).alias("g"),
+        ((F.col("id") * 7919) % 1000 / 7.0).alias("v"),
+    ).union(spark.createDataFrame([("single", 3.5)], "g string, v double"))
+    ours = {r["g"]: (r["p50"], r["p90"]) for r in exact_quantiles(df, ["g"], "v", [0.5, 0.9]).collect()}
+    ref = {r["g"]: (r["a"], r["b"]) for r in df.groupBy("g").agg(F.percentile("v", 0.5).alias("a"), F.percentile("v", 0.9).alias("b")).collect()}
+    assert ours.keys() == ref.keys()
+    for g in ref:
+        assert all(abs(x - y) <= 1e-9 * max(1.0, abs(y)) for x, y in zip(ours[g], ref[g])), g
