@@ -16,6 +16,7 @@ from refundlens.config import DEFAULT_RISK, RiskConfig
 from refundlens.functions.expressions import percent, round_even, score_tier
 from refundlens.operators.customers import rounded_flag
 from refundlens.operators.signals import customer_reason_rollup, latest_city, with_signals
+from refundlens.session import checkpoint_root
 
 SUSPECT_COLUMNS = (
     "Customer_ID",
@@ -61,20 +62,29 @@ def weighted_score(weights, prefix: str = "Scaled_"):
 
 
 def flagged_signals(orders: DataFrame, config: RiskConfig = DEFAULT_RISK, length_digits: int | None = None) -> DataFrame:
-    """Flagged customers with their four signals, missing signals set to 0."""
+    """Flagged customers with their four signals, missing signals set to 0.
+
+    The table (one row per flagged customer) is checkpointed to the shared
+    checkpoint folder: the scaling bounds, the scored rows and the city
+    lookup all read it, and each would otherwise prune columns differently
+    and rescan and re-aggregate the orders. The checkpoint also cuts the
+    lineage, so a lost executor does not replay the order aggregation.
+    """
+    checkpoint_root(orders.sparkSession)
     rollup = customer_reason_rollup(orders).withColumn(
         "Refund_Rate", round_even(percent("Total_Refunds", "Total_Orders"), 2)
     )
     flagged = with_signals(
         rollup.filter(rounded_flag(min_orders=config.min_orders, min_rate=config.min_rate)), length_digits
     )
-    return flagged.fillna(0, subset=[c for c, _ in config.weights])
+    return flagged.fillna(0, subset=[c for c, _ in config.weights]).checkpoint(eager=True)
 
 
-def scored_suspects(orders: DataFrame, config: RiskConfig = DEFAULT_RISK, length_digits: int | None = None) -> DataFrame:
+def scored_suspects(orders: DataFrame, config: RiskConfig = DEFAULT_RISK, length_digits: int | None = None, flagged: DataFrame | None = None) -> DataFrame:
     """Flagged customers with their signals, score and score tier (unsorted)."""
     signals = [c for c, _ in config.weights]
-    scaled = minmax_scale(flagged_signals(orders, config, length_digits), signals)
+    flagged = flagged if flagged is not None else flagged_signals(orders, config, length_digits)
+    scaled = minmax_scale(flagged, signals)
     score = weighted_score(config.weights)
     return scaled.select(
         *[c for c in SUSPECT_COLUMNS if c != "Fraud_Risk_Score"],
@@ -94,8 +104,9 @@ def customer_risk_table(orders: DataFrame, config: RiskConfig = DEFAULT_RISK) ->
 
     The latest city is computed only over orders of flagged customers.
     """
-    s = scored_suspects(orders, config, length_digits=None)
-    city = latest_city(orders, flagged_signals(orders, config, length_digits=None).select("Customer_ID"))
+    flagged = flagged_signals(orders, config, length_digits=None)
+    s = scored_suspects(orders, config, flagged=flagged)
+    city = latest_city(orders, flagged.select("Customer_ID"))
     return (
         s.join(city, "Customer_ID", "left")
         .select(*RISK_TABLE_COLUMNS)
