@@ -371,10 +371,17 @@ def near_duplicate_complaints(spark: SparkSession, tables_dir: str, threshold: f
     return complaints.near_duplicate_complaints(_orders(spark, tables_dir), threshold)
 
 
+def _model_path(spark: SparkSession, tables_dir: str, model_path: str | None) -> str:
+    import hashlib
+
+    key = hashlib.sha1(tables_dir.encode("utf-8")).hexdigest()[:12]
+    return model_path or outputs.default_output_root(spark, f"abuse_model/{key}")
+
+
 def abuse_model_training(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     from refundlens.operators import abuse_model
 
-    path = model_path or outputs.default_output_root(spark, "abuse_model")
+    path = _model_path(spark, tables_dir, model_path)
     scores, _ = abuse_model.train_abuse_model(spark, _orders(spark, tables_dir), _reviews(spark, tables_dir), path)
     return scores
 
@@ -383,8 +390,8 @@ def abuse_model_scoring(spark: SparkSession, tables_dir: str, model_path: str |
     """Scores customers with the saved model, training one first if none is saved yet."""
     from refundlens.operators import abuse_model
 
-    path = model_path or outputs.default_output_root(spark, "abuse_model")
-    if not outputs.path_exists(spark, f"{path}/pipeline"):
+    path = _model_path(spark, tables_dir, model_path)
+    if not abuse_model.has_current_model(spark, path):
         abuse_model.train_abuse_model(spark, _orders(spark, tables_dir), _reviews(spark, tables_dir), path)
     scores = abuse_model.score_customers(spark, _orders(spark, tables_dir), path, k)
     out = _root(spark, "abuse_scores", output_root)

@@ -41,9 +41,14 @@ def read_stream(spark: SparkSession, path: str, ddl: str, max_files_per_trigger:
     return reader.parquet(stream_path(spark, path))
 
 
+# Bumped whenever a job's state or output layout changes, so a new version
+# starts from fresh state instead of resuming an incompatible checkpoint.
+STATE_VERSION = "1"
+
+
 def default_stream_root(spark: SparkSession, job: str, source: str) -> str:
-    """Output and checkpoint folder of a streaming job, one per source."""
-    key = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    """Output and checkpoint folder of a streaming job, one per source and state version."""
+    key = hashlib.sha1(f"{STATE_VERSION}:{source}".encode("utf-8")).hexdigest()[:12]
     return shared_dir(spark, "refundlens-streams", job, key)
 
 
