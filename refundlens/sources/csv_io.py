@@ -93,3 +93,53 @@ def write_suspects_csv(df: DataFrame, path: str) -> None:
 
 def read_suspects_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, SUSPECTS_DDL)
+
+
+def read_raw_orders_csv(spark: SparkSession, path: str, columns=None) -> DataFrame:
+    """Reads a raw order CSV export: header row, any column order, missing-value words.
+
+    Every field is read as text, the words NaN, NA, N/A, NULL, None, nan and
+    empty fields become null, and known columns are cast by name: numbers
+    through double (so 36.0 gives 36 for whole-number columns), booleans from
+    True/False, the day-first date kept as text. Unknown columns pass through
+    as text; known columns missing from the file come back as nulls.
+    """
+    from refundlens.config import MISSING_TOKENS
+    from refundlens.sources.tables import FOOD_ORDER_COLUMNS
+
+    columns = FOOD_ORDER_COLUMNS if columns is None else columns
+    raw = (
+        spark.read.option("header", "true")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("inferSchema", "false")
+        .csv(path)
+    )
+    present = set(raw.columns)
+
+    def cleaned(name):
+        c = F.col(f"`{name}`")
+        return F.when(~c.isin(list(MISSING_TOKENS)), c)
+
+    known = []
+    for name, typ in columns:
+        if name not in present:
+            known.append(F.lit(None).cast(typ).alias(name))
+            continue
+        c = cleaned(name)
+        if typ in ("bigint", "int"):
+            d = c.try_cast("double")
+            c = F.when(d == F.floor(d), d.cast(typ))
+        elif typ == "double":
+            c = c.try_cast("double")
+        elif typ == "boolean":
+            c = F.when(F.lower(c) == "true", F.lit(True)).when(F.lower(c) == "false", F.lit(False))
+        elif typ != "string":
+            c = c.try_cast(typ)
+        known.append(c.alias(name))
+    names = {n for n, _ in columns}
+    extra = [cleaned(c).alias(c) for c in raw.columns if c not in names]
+    return raw.select(*known, *extra)
