@@ -264,41 +264,77 @@ def _window_micros(days: float) -> int:
     return int(days * 24 * 3600 * 1_000_000)
 
 
-def sliding_window_alerts(submitted: DataFrame, n: int = 3, window_days: float = 7.0, targets: DataFrame | None = None) -> DataFrame:
+def sliding_window_alerts(
+    submitted: DataFrame,
+    n: int = 3,
+    window_days: float = 7.0,
+    targets: DataFrame | None = None,
+    slices_per_window: int = 168,
+) -> DataFrame:
     """Earliest time each customer reaches n submitted requests within the window.
 
-    For every submitted event at time t, the events of the same customer in
-    (t - window, t] are counted. Time is cut into buckets one window wide; an
-    event is the target in its own bucket and context for the next one, so
-    each count only needs its own and the previous bucket. Window partitions
-    are (customer, bucket): a very active customer is spread over many
-    buckets instead of landing in one task, and no pairs of events are formed.
-
-    `targets`, when given, is a set of (Customer_ID, bucket) pairs: only those
-    target buckets are evaluated (used to re-evaluate what new events touch).
+    The count of a customer's events in (t - window, t] is C(t) - C(t - window),
+    where C(x) is the number of the customer's events at or before x. Every
+    distinct event time t asks for C at two positions (probes). C is found
+    without gathering a customer in one task:
+
+    - time is cut into slices (a window holds `slices_per_window` of them);
+      events and probes are ranked together inside each (customer, slice),
+      events before probes at equal times, which gives the events of the
+      slice up to the probe;
+    - a running sum over the per-(customer, slice) event counts, a table
+      bounded by the time span rather than by the number of events, adds the
+      events of all earlier slices.
+
+    A customer holding a large share of all events is thus spread over its
+    slices, and no pairs of events are formed. Rows without a customer or
+    time belong to no customer's window and are left out.
+
+    `targets`, when given, is a set of (Customer_ID, bucket) pairs with
+    bucket = floor(event time / window): only events in those buckets are
+    evaluated, while all given events count as context (used to re-evaluate
+    what new events touch).
     """
     w = _window_micros(window_days)
-    t = F.unix_micros(F.col("event_time").cast("timestamp"))
-    ev = submitted.select("Customer_ID", "event_time", t.alias("t"), F.floor(t / F.lit(w)).cast("long").alias("b"))
-    rows = ev.select(
+    width = max(1, w // slices_per_window)
+    ev = submitted.select("Customer_ID", F.unix_micros(F.col("event_time").cast("timestamp")).alias("t")).where(
+        F.col("Customer_ID").isNotNull() & F.col("t").isNotNull()
+    )
+    times = ev
+    if targets is not None:
+        times = (
+            ev.withColumn("bucket", F.floor(F.col("t") / F.lit(w)).cast("long"))
+            .join(targets.select("Customer_ID", "bucket").distinct(), ["Customer_ID", "bucket"], "left_semi")
+            .drop("bucket")
+        )
+    probes = times.distinct().select(
         "Customer_ID",
-        "event_time",
         "t",
         F.explode(
             F.array(
-                F.struct(F.col("b").alias("bucket"), F.lit(True).alias("target")),
-                F.struct((F.col("b") + 1).alias("bucket"), F.lit(False).alias("target")),
+                F.struct(F.col("t").alias("x"), F.lit(1).alias("sign")),
+                F.struct((F.col("t") - F.lit(w)).alias("x"), F.lit(-1).alias("sign")),
             )
-        ).alias("x"),
-    ).select("Customer_ID", "event_time", "t", "x.bucket", "x.target")
-    if targets is not None:
-        rows = rows.join(targets.select("Customer_ID", "bucket").distinct(), ["Customer_ID", "bucket"], "left_semi")
-    frame = Window.partitionBy("Customer_ID", "bucket").orderBy("t").rangeBetween(-(w - 1), 0)
-    counted = rows.withColumn("in_window", F.count(F.lit(1)).over(frame)).where(
-        F.col("target") & (F.col("in_window") >= F.lit(n))
+        ).alias("p"),
+    ).select("Customer_ID", "t", "p.x", "p.sign", F.lit(1).alias("probe"))
+    rows = ev.select(
+        "Customer_ID", F.lit(None).cast("long").alias("t"), F.col("t").alias("x"), F.lit(0).alias("sign"), F.lit(0).alias("probe")
+    ).unionByName(probes).withColumn("slice", F.floor(F.col("x") / F.lit(width)).cast("long"))
+    in_slice = Window.partitionBy("Customer_ID", "slice").orderBy("x", "probe").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    ranked = rows.withColumn("upto", F.sum(1 - F.col("probe")).over(in_slice)).where(F.col("probe") == 1)
+    per_slice = rows.groupBy("Customer_ID", "slice").agg(F.sum(1 - F.col("probe")).alias("events"))
+    earlier = Window.partitionBy("Customer_ID").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_slice.select("Customer_ID", "slice", F.coalesce(F.sum("events").over(earlier), F.lit(0)).alias("before"))
+    counts = (
+        ranked.join(offsets, ["Customer_ID", "slice"])
+        .groupBy("Customer_ID", "t")
+        .agg(F.sum(F.col("sign") * (F.col("before") + F.col("upto"))).cast("long").alias("in_window"))
+        .where(F.col("in_window") >= F.lit(n))
     )
-    return counted.groupBy("Customer_ID").agg(
-        F.min("event_time").alias("alert_time"),
+    return counts.groupBy("Customer_ID").agg(
+        F.timestamp_micros(F.min("t")).alias("alert_time"),
         F.min_by("in_window", F.col("t")).alias("requests_in_window"),
     )
 
