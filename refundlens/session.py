@@ -2,7 +2,9 @@
 
 Jobs cut long lineages and keep streaming state in the folder the cluster
 names in ``spark.checkpoint.dir``. A private temporary folder is made only
-when that setting is absent, which happens in local test sessions.
+when that setting is absent in a local-mode session (tests, a laptop); a
+cluster session without it is an error, since a folder on one machine is not
+visible to the executors and is lost with that machine.
 """
 
 from __future__ import annotations
@@ -43,6 +45,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: point it at a folder shared by all executors "
+                "(for example on HDFS or an object store)"
+            )
         configured = tempfile.mkdtemp(prefix="refundlens-ckpt-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
