@@ -166,3 +166,48 @@ def approx_refund_amount_quantiles(orders: DataFrame, accuracy: int = 10000) ->
         F.col("q")[1].alias("p90"),
         F.col("q")[2].alias("p99"),
     )
+
+
+def refund_reason_trend(orders: DataFrame) -> DataFrame:
+    """Refunds per Monday-start week and canonical reason, with the week-on-week change.
+
+    Shows which reasons drive a rise in refunds. Refunds whose reason is not
+    one of the six labels form their own group (null reason), so the shares
+    of a week add up to 100. previous_week_refunds is the same reason's count
+    in the week before: 0 when that week had refunds but none for the reason,
+    null when it had no refunds at all. Everything after the first grouping
+    runs on one row per (week, reason).
+    """
+    o = distinct_orders(orders, "Order_Date", "Refund_Requested", "Refund_Amount", "Refund_Reason")
+    per = (
+        o.where(F.col("Refund_Requested"))
+        .select(
+            F.date_trunc("week", parse_dayfirst("Order_Date")).cast("date").alias("week_start"),
+            canonical_reason("Refund_Reason").alias("Refund_Reason"),
+            "Refund_Amount",
+        )
+        .where(F.col("week_start").isNotNull())
+        .groupBy("week_start", "Refund_Reason")
+        .agg(F.count(F.lit(1)).alias("refunds"), money_sum("Refund_Amount").alias("refund_amount"))
+    )
+    weeks = per.groupBy("week_start").agg(F.sum("refunds").alias("week_refunds"))
+    cur = per.join(weeks, "week_start").alias("c")
+    prev = per.select(
+        F.date_add("week_start", 7).alias("week_start"), "Refund_Reason", F.col("refunds").alias("prev_refunds")
+    ).alias("p")
+    had_prev = weeks.select(F.date_add("week_start", 7).alias("week_start"), F.lit(True).alias("had_prev")).alias("h")
+    joined = cur.join(
+        prev,
+        (F.col("c.week_start") == F.col("p.week_start")) & F.col("c.Refund_Reason").eqNullSafe(F.col("p.Refund_Reason")),
+        "left",
+    ).join(had_prev, F.col("c.week_start") == F.col("h.week_start"), "left")
+    previous = F.when(F.col("h.had_prev"), F.coalesce(F.col("p.prev_refunds"), F.lit(0)))
+    return joined.select(
+        F.col("c.week_start").alias("week_start"),
+        F.col("c.Refund_Reason").alias("Refund_Reason"),
+        F.col("c.refunds").alias("refunds"),
+        F.col("c.refund_amount").alias("refund_amount"),
+        percent(F.col("c.refunds"), F.col("c.week_refunds")).alias("share_of_week"),
+        previous.cast("long").alias("previous_week_refunds"),
+        (F.col("c.refunds") - previous).cast("long").alias("refunds_change"),
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from refundlens.operators import cleaning, customers, profiling, requests, review, reviews, scoring, signals, trends
+from refundlens.operators import cleaning, cohorts, customers, profiling, requests, review, reviews, scoring, signals, trends
 from refundlens.plans import jobs, outputs, sql_reports
 from refundlens.sources import tables
 
@@ -476,3 +476,13 @@ def synthesize_refund_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     from refundlens.sources.exports import parse_export_lines
 
     return labelling.synthesize_refund_labels(parse_export_lines(_lines(spark, tables_dir)))
+
+
+def refund_reason_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refunds per week and canonical reason, with each reason's share and week-on-week change."""
+    return trends.refund_reason_trend(_orders(spark, tables_dir))
+
+
+def repeat_offender_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers per month of first refund and how many of them are flagged in each later month."""
+    return cohorts.repeat_offender_cohorts(_orders(spark, tables_dir))
