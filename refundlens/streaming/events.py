@@ -118,13 +118,16 @@ def daily_from_partials(spark: SparkSession, root: str) -> DataFrame:
 def repeat_request_alerts(spark: SparkSession, source: str, n: int = 3, window_days: float = 7.0, output_root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Alerts on customers submitting at least n requests within a sliding window.
 
-    Distinct submitted events are appended to an event table. Each micro-batch
-    re-evaluates only the (customer, window bucket) cells its new events can
-    change: an event at t affects windows ending in [t, t + window), which
-    lie in its own bucket and the next. Alerts found go to the batch's
-    partition of a change log; the alerts table keeps each customer's
-    earliest alert, with the count from the newest evaluation. Customers
-    alerted for the first time are also appended once to a notification table.
+    Distinct submitted events are appended to an event table partitioned by
+    window-wide time bucket and batch. Each micro-batch re-evaluates only the
+    (customer, bucket) cells its new events can change: an event at t affects
+    windows ending in [t, t + window), which lie in its own bucket and the
+    next. The buckets involved are a short list bounded by the calendar, so
+    the history read prunes to those bucket partitions instead of scanning
+    every event seen so far. Alerts found go to the batch's partition of a
+    change log; the alerts table keeps each customer's earliest alert, with
+    the count from the newest evaluation. Customers alerted for the first
+    time are also appended once to a notification table.
     """
     root = _root(spark, "repeat_request_alerts", source, output_root)
     w = _window_micros(window_days)
@@ -138,14 +141,24 @@ def repeat_request_alerts(spark: SparkSession, source: str, n: int = 3, window_d
     def process(batch: DataFrame, batch_id: int) -> None:
         bucket = F.floor(F.unix_micros("event_time") / F.lit(w)).cast("long")
         batch = batch.withColumn("bucket", bucket).persist()
-        write_batch_partition(batch, f"{root}/submitted", batch_id)
-        history = spark.read.parquet(f"{root}/submitted").where(F.col(BATCH) <= batch_id)
+        batch.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("bucket", BATCH).parquet(f"{root}/submitted")
         touched = batch.select(
             "Customer_ID", F.explode(F.array(F.col("bucket"), F.col("bucket") + 1)).alias("bucket")
         ).distinct()
         cells = touched.select("Customer_ID", "bucket").union(
             touched.select("Customer_ID", (F.col("bucket") - 1).alias("bucket"))
         ).distinct()
+        buckets = sorted({r[0] for r in cells.select("bucket").distinct().collect() if r[0] is not None})
+        if not buckets:
+            batch.unpersist()
+            return
+        history = (
+            spark.read.parquet(f"{root}/submitted")
+            .where(F.col("bucket").isin(buckets) & (F.col(BATCH) <= batch_id))
+            .withColumn("bucket", F.col("bucket").cast("long"))
+        )
         relevant = history.join(cells, ["Customer_ID", "bucket"], "left_semi")
         found = sliding_window_alerts(relevant, n, window_days, targets=touched)
         write_batch_partition(found, f"{root}/alert_changes", batch_id)
