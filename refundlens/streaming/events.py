@@ -22,6 +22,7 @@ from refundlens.operators.requests import (
     request_state_aggregates,
     sliding_window_alerts,
 )
+from refundlens.plans.outputs import path_exists
 from refundlens.sources.tables import REFUND_EVENT_COLUMNS, ddl
 from refundlens.streaming.common import (
     BATCH,
@@ -141,9 +142,10 @@ def repeat_request_alerts(spark: SparkSession, source: str, n: int = 3, window_d
     def process(batch: DataFrame, batch_id: int) -> None:
         bucket = F.floor(F.unix_micros("event_time") / F.lit(w)).cast("long")
         batch = batch.withColumn("bucket", bucket).persist()
-        batch.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("bucket", BATCH).parquet(f"{root}/submitted")
+        # Range partitioning keeps a small bucket in one file and splits a busy one over tasks.
+        batch.repartitionByRange("bucket", "Customer_ID").withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode(
+            "overwrite"
+        ).option("partitionOverwriteMode", "dynamic").partitionBy("bucket", BATCH).parquet(f"{root}/submitted")
         touched = batch.select(
             "Customer_ID", F.explode(F.array(F.col("bucket"), F.col("bucket") + 1)).alias("bucket")
         ).distinct()
@@ -154,17 +156,21 @@ def repeat_request_alerts(spark: SparkSession, source: str, n: int = 3, window_d
         if not buckets:
             batch.unpersist()
             return
+        folders = [f"{root}/submitted/bucket={b}" for b in buckets]
+        folders = [f for f in folders if path_exists(spark, f)]
         history = (
-            spark.read.parquet(f"{root}/submitted")
-            .where(F.col("bucket").isin(buckets) & (F.col(BATCH) <= batch_id))
+            spark.read.option("basePath", f"{root}/submitted")
+            .parquet(*folders)
+            .where(F.col(BATCH) <= batch_id)
             .withColumn("bucket", F.col("bucket").cast("long"))
         )
         relevant = history.join(cells, ["Customer_ID", "bucket"], "left_semi")
-        found = sliding_window_alerts(relevant, n, window_days, targets=touched)
+        found = sliding_window_alerts(relevant, n, window_days, targets=touched).persist()
         write_batch_partition(found, f"{root}/alert_changes", batch_id)
         earlier = read_batches(spark, f"{root}/notifications", "Customer_ID string, alert_time timestamp, requests_in_window bigint")
         fresh = found.join(earlier.where(F.col(BATCH) < batch_id).select("Customer_ID"), "Customer_ID", "left_anti")
         write_batch_partition(fresh, f"{root}/notifications", batch_id)
+        found.unpersist()
         batch.unpersist()
 
     run_available(events.writeStream.foreachBatch(process), f"{root}/_checkpoint")
