@@ -65,31 +65,33 @@ def repeat_offender_cohorts(orders: DataFrame, config: RiskConfig = DEFAULT_RISK
     cohort_customers is the number of customers whose first refund fell in
     the cohort month; flagged_customers how many of them are flagged by
     their orders up to the end of the month; flagged_share that number as a
-    percentage of the cohort. Flag changes are summed per (cohort, month)
-    and accumulated over the calendar, so no customer is paired with any
-    month it has no orders in.
+    percentage of the cohort. Flag changes and cohort entries are summed per
+    (cohort, month) in one aggregation. A calendar of (cohort, month) pairs,
+    made from the first and last order month (a table bounded by the number
+    of months), is joined to it, and cohort sizes and flagged counts come
+    from windows over each cohort's months. The customer pipeline is thus
+    evaluated once, and no customer is paired with months it has no orders in.
     """
-    changes = monthly_flag_changes(orders, config)
-    sizes = (
-        changes.where(F.col("month") == F.col("cohort_month"))
-        .groupBy("cohort_month")
-        .agg(F.count(F.lit(1)).alias("cohort_customers"))
+    per = monthly_flag_changes(orders, config).groupBy("cohort_month", "month").agg(
+        F.sum("change").alias("change"),
+        F.count_if(F.col("month") == F.col("cohort_month")).alias("joined"),
     )
-    deltas = changes.groupBy("cohort_month", "month").agg(F.sum("change").alias("change"))
-    last = distinct_orders(orders, "Order_Date").agg(
-        F.max(F.trunc(parse_dayfirst("Order_Date"), "month")).alias("last_month")
-    )
-    calendar = sizes.crossJoin(F.broadcast(last)).select(
-        "cohort_month",
-        "cohort_customers",
-        F.explode(F.sequence("cohort_month", "last_month", F.expr("INTERVAL 1 MONTH"))).alias("month"),
-    )
-    running = Window.partitionBy("cohort_month").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = calendar.join(deltas, ["cohort_month", "month"], "left").select(
+    # Minimum and maximum are the same with or without copies of an order: no de-duplication needed.
+    order_month = F.trunc(parse_dayfirst("Order_Date"), "month")
+    bounds = orders.agg(F.min(order_month).alias("first_month"), F.max(order_month).alias("last_month"))
+    one_month = F.expr("INTERVAL 1 MONTH")
+    calendar = bounds.select(
+        F.explode(F.sequence("first_month", "last_month", one_month)).alias("cohort_month"), "last_month"
+    ).select("cohort_month", F.explode(F.sequence("cohort_month", "last_month", one_month)).alias("month"))
+    cohort = Window.partitionBy("cohort_month")
+    running = cohort.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = calendar.join(per, ["cohort_month", "month"], "left").select(
         "cohort_month",
         "month",
         F.months_between("month", "cohort_month").cast("int").alias("months_since_cohort"),
-        "cohort_customers",
+        F.sum(F.coalesce(F.col("joined"), F.lit(0))).over(cohort).cast("long").alias("cohort_customers"),
         F.sum(F.coalesce(F.col("change"), F.lit(0))).over(running).cast("long").alias("flagged_customers"),
     )
-    return counted.withColumn("flagged_share", percent("flagged_customers", "cohort_customers"))
+    return counted.where(F.col("cohort_customers") > 0).withColumn(
+        "flagged_share", percent("flagged_customers", "cohort_customers")
+    )
