@@ -53,11 +53,8 @@ ORDER_RULES = (
 )
 
 
-def rule_violations(orders: DataFrame) -> DataFrame:
-    """Distinct orders with an array of the rules each one breaks."""
-    o = orders.select(
-        "ID", "Order_Date", "Refund_Requested", "Refund_Reason", "Refund_Amount", "Delivery_person_Age", "Customer_Rating"
-    ).distinct()
+def broken_rules():
+    """Array of the names of the rules an order row breaks, in rule order (empty if none)."""
     refund = F.coalesce(F.col("Refund_Requested"), F.lit(False))
     reason = canonical_reason("Refund_Reason")
     amount = F.col("Refund_Amount")
@@ -69,11 +66,18 @@ def rule_violations(orders: DataFrame) -> DataFrame:
         "age": (F.col("Delivery_person_Age") < 15) | (F.col("Delivery_person_Age") > 70),
         "rating": (F.col("Customer_Rating") < 1) | (F.col("Customer_Rating") > 5),
     }
-    broken = F.filter(
+    return F.filter(
         F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks.items()]),
         lambda x: x.isNotNull(),
     )
-    return o.select("ID", broken.alias("rules"))
+
+
+def rule_violations(orders: DataFrame) -> DataFrame:
+    """Distinct orders with an array of the rules each one breaks."""
+    o = orders.select(
+        "ID", "Order_Date", "Refund_Requested", "Refund_Reason", "Refund_Amount", "Delivery_person_Age", "Customer_Rating"
+    ).distinct()
+    return o.select("ID", broken_rules().alias("rules"))
 
 
 def validate_orders(orders: DataFrame) -> DataFrame:
@@ -81,7 +85,19 @@ def validate_orders(orders: DataFrame) -> DataFrame:
     return rule_violations(orders).select("ID", F.explode("rules").alias("rule"))
 
 
+def _checked_rows(orders: DataFrame) -> DataFrame:
+    # Rules depend only on a row's own values and copies of an order are
+    # identical, so they are checked before de-duplication: each row is then
+    # de-duplicated in exactly one of the two branches below.
+    return orders.select(*CLEAN_COLUMNS, broken_rules().alias("rules"))
+
+
 def passing_orders(orders: DataFrame) -> DataFrame:
     """Distinct orders that break no rule, all columns as stored."""
-    ok = rule_violations(orders).filter(F.size("rules") == 0).select("ID")
-    return orders.select(*CLEAN_COLUMNS).distinct().join(ok, "ID", "left_semi")
+    return _checked_rows(orders).where(F.size("rules") == 0).drop("rules").distinct()
+
+
+def quarantined_orders(orders: DataFrame) -> DataFrame:
+    """Distinct orders that break at least one rule, with the sorted names of those rules."""
+    bad = _checked_rows(orders).where(F.size("rules") > 0)
+    return bad.withColumn("rules", F.array_sort("rules")).distinct()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refundlens.config import DEFAULT_RISK, RiskConfig
-from refundlens.operators.cleaning import CLEAN_COLUMNS, clean_orders, passing_orders, validate_orders
+from refundlens.operators.cleaning import clean_orders, passing_orders, quarantined_orders
 from refundlens.operators.profiling import null_counts
 from refundlens.operators.scoring import SUSPECT_COLUMNS, customer_risk_table, fraud_suspects
 from refundlens.plans import outputs
@@ -83,15 +83,17 @@ def run_export_orders_csv(spark: SparkSession, clean: DataFrame, path: str) -> D
 
 
 def run_validate_orders(spark: SparkSession, orders: DataFrame, root: str) -> DataFrame:
-    """Quarantines rule-breaking orders, writes the passing ones and a per-rule report."""
-    violations = validate_orders(orders)
-    outputs.write_table(violations, f"{root}/violations")
-    v = spark.read.parquet(f"{root}/violations")
-    quarantine = orders.select(*CLEAN_COLUMNS).distinct().join(
-        v.groupBy("ID").agg(F.sort_array(F.collect_set("rule")).alias("rules")), "ID"
-    )
-    outputs.write_table(quarantine, f"{root}/quarantine")
+    """Quarantines rule-breaking orders, writes the passing ones and a per-rule report.
+
+    Rows are checked before de-duplication, so every row is shuffled once, in
+    either the passing or the quarantine output; the violations and the
+    per-rule report are then read from the (small) quarantine table.
+    """
+    outputs.write_table(quarantined_orders(orders), f"{root}/quarantine")
     outputs.write_table(passing_orders(orders), f"{root}/validated_orders")
+    quarantine = spark.read.parquet(f"{root}/quarantine")
+    outputs.write_table(quarantine.select("ID", F.explode("rules").alias("rule")).distinct(), f"{root}/violations")
+    v = spark.read.parquet(f"{root}/violations")
     outputs.write_table(v.groupBy("rule").agg(F.count(F.lit(1)).alias("orders")), f"{root}/rule_report")
     return v
 
