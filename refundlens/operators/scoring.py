@@ -61,23 +61,27 @@ def weighted_score(weights, prefix: str = "Scaled_"):
     return round_even(total, 2)
 
 
-def flagged_signals(orders: DataFrame, config: RiskConfig = DEFAULT_RISK, length_digits: int | None = None) -> DataFrame:
-    """Flagged customers with their four signals, missing signals set to 0.
+def flagged_rollup(orders: DataFrame, config: RiskConfig = DEFAULT_RISK) -> DataFrame:
+    """Flagged customers with the raw ingredients of their signals, checkpointed.
 
+    This is the one aggregation of the orders behind every scored output.
     The table (one row per flagged customer) is checkpointed to the shared
-    checkpoint folder: the scaling bounds, the scored rows and the city
-    lookup all read it, and each would otherwise prune columns differently
-    and rescan and re-aggregate the orders. The checkpoint also cuts the
-    lineage, so a lost executor does not replay the order aggregation.
+    checkpoint folder: the scaling bounds, the scored rows, the city lookup
+    and both report variants read it, and each would otherwise prune columns
+    differently and rescan and re-aggregate the orders. The checkpoint also
+    cuts the lineage, so a lost executor does not replay the order aggregation.
     """
     checkpoint_root(orders.sparkSession)
     rollup = customer_reason_rollup(orders).withColumn(
         "Refund_Rate", round_even(percent("Total_Refunds", "Total_Orders"), 2)
     )
-    flagged = with_signals(
-        rollup.filter(rounded_flag(min_orders=config.min_orders, min_rate=config.min_rate)), length_digits
-    )
-    return flagged.fillna(0, subset=[c for c, _ in config.weights]).checkpoint(eager=True)
+    return rollup.filter(rounded_flag(min_orders=config.min_orders, min_rate=config.min_rate)).checkpoint(eager=True)
+
+
+def flagged_signals(orders: DataFrame, config: RiskConfig = DEFAULT_RISK, length_digits: int | None = None, rollup: DataFrame | None = None) -> DataFrame:
+    """Flagged customers with their four signals, missing signals set to 0."""
+    rollup = rollup if rollup is not None else flagged_rollup(orders, config)
+    return with_signals(rollup, length_digits).fillna(0, subset=[c for c, _ in config.weights])
 
 
 def scored_suspects(orders: DataFrame, config: RiskConfig = DEFAULT_RISK, length_digits: int | None = None, flagged: DataFrame | None = None) -> DataFrame:
@@ -93,18 +97,23 @@ def scored_suspects(orders: DataFrame, config: RiskConfig = DEFAULT_RISK, length
     ).withColumn("Risk_Tier", score_tier("Fraud_Risk_Score", config.score_tiers))
 
 
-def fraud_suspects(orders: DataFrame, config: RiskConfig = DEFAULT_RISK) -> DataFrame:
-    """The ten-column suspects report, reason length rounded to 2 dp before scaling."""
-    s = scored_suspects(orders, config, length_digits=2)
+def fraud_suspects(orders: DataFrame, config: RiskConfig = DEFAULT_RISK, rollup: DataFrame | None = None) -> DataFrame:
+    """The ten-column suspects report, reason length rounded to 2 dp before scaling.
+
+    `rollup`, when given, is a flagged_rollup of the same orders and config.
+    """
+    flagged = flagged_signals(orders, config, length_digits=2, rollup=rollup)
+    s = scored_suspects(orders, config, flagged=flagged)
     return s.select(*SUSPECT_COLUMNS).orderBy(F.col("Fraud_Risk_Score").desc(), F.col("Customer_ID").asc())
 
 
-def customer_risk_table(orders: DataFrame, config: RiskConfig = DEFAULT_RISK) -> DataFrame:
+def customer_risk_table(orders: DataFrame, config: RiskConfig = DEFAULT_RISK, rollup: DataFrame | None = None) -> DataFrame:
     """Flagged customers scored 0-100 and tiered, with last order date and city.
 
     The latest city is computed only over orders of flagged customers.
+    `rollup`, when given, is a flagged_rollup of the same orders and config.
     """
-    flagged = flagged_signals(orders, config, length_digits=None)
+    flagged = flagged_signals(orders, config, length_digits=None, rollup=rollup)
     s = scored_suspects(orders, config, flagged=flagged)
     city = latest_city(orders, flagged.select("Customer_ID"))
     return (

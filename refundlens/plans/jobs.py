@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from refundlens.config import DEFAULT_RISK, RiskConfig
 from refundlens.operators.cleaning import clean_orders, passing_orders, quarantined_orders
 from refundlens.operators.profiling import null_counts
-from refundlens.operators.scoring import SUSPECT_COLUMNS, customer_risk_table, fraud_suspects
+from refundlens.operators.scoring import SUSPECT_COLUMNS, customer_risk_table, flagged_rollup, fraud_suspects
 from refundlens.plans import outputs
 from refundlens.plans.sql_reports import (
     report_city_impact,
@@ -123,8 +123,9 @@ def daily_risk_refresh(spark: SparkSession, orders: DataFrame, root: str, config
 
     outputs.write_table(null_counts(orders), out("profile"))
     outputs.write_table(clean_orders(orders), out("clean_orders"))
-    outputs.write_table(customer_risk_table(orders, config), out("customer_risk_table"))
-    write_suspects_csv(fraud_suspects(orders, config), out("fraud_suspects_csv"))
+    flagged = flagged_rollup(orders, config)
+    outputs.write_table(customer_risk_table(orders, config, flagged), out("customer_risk_table"))
+    write_suspects_csv(fraud_suspects(orders, config, flagged), out("fraud_suspects_csv"))
     reports = {
         "report_overall": report_overall(orders),
         "report_top_suspects": report_top_suspects(orders),
