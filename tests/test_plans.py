@@ -6,9 +6,9 @@ import os
 
 import pytest
 
-from refundlens.operators import scoring, signals
+from refundlens.operators import cohorts, requests, scoring, signals
 from refundlens.plans import sql_reports
-from refundlens.sources.tables import read_food_orders
+from refundlens.sources.tables import read_food_orders, read_refund_events
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +46,21 @@ def test_scoring_uses_no_window_and_broadcasts_only_the_bounds(orders):
 def test_signal_rollup_uses_hash_aggregation(orders):
     plan = _plan(signals.customer_reason_rollup(orders))
     assert "SortAggregate" not in plan and "HashAggregate" in plan
+
+
+def test_sliding_window_partitions_by_customer_and_time_slice(spark, sf001):
+    events = read_refund_events(spark, os.path.join(sf001, "refund_requests.parquet"))
+    plan = _plan(requests.repeat_request_alerts(events))
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and all("Customer_ID" in w for w in windows)
+    # The event-level window is keyed by (customer, slice); only the per-slice table is keyed by customer alone.
+    assert any("slice" in w for w in windows)
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_cohorts_scan_orders_once_for_the_customer_pipeline(orders):
+    plan = _plan(cohorts.repeat_offender_cohorts(orders))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    # One scan feeds the customer pipeline, one reads only the order dates for the calendar bounds.
+    assert len(scans) == 2
+    assert any("ReadSchema: struct<Order_Date:string>" in s for s in scans)
