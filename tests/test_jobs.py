@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from refundlens.operators.cleaning import validate_orders
 from refundlens.plans import jobs, outputs
+from refundlens.sources import tables
 from refundlens.sources.csv_io import read_raw_orders_csv
 from tests.builders import hand_sized_orders, order, orders_df
 
@@ -64,6 +66,21 @@ def test_validate_job_writes_quarantine_and_passing_rows(spark, scratch):
     assert spark.read.parquet(f"{root}/quarantine").count() == 4
 
 
+def test_validate_job_splits_distinct_orders_exactly(spark, odd, scratch):
+    orders = tables.read_food_orders(spark, f"{odd}/food_orders.parquet")
+    root = f"{scratch}/validate_odd"
+    v = jobs.run_validate_orders(spark, orders, root)
+    passed = spark.read.parquet(f"{root}/validated_orders")
+    held = spark.read.parquet(f"{root}/quarantine")
+    distinct = orders.select(*passed.columns).distinct()
+    assert passed.count() + held.count() == distinct.count()
+    assert passed.join(held, "ID", "left_semi").count() == 0
+    assert held.where(F.size("rules") == 0).count() == 0
+    assert v.count() == v.select("ID", "rule").distinct().count() == held.select(F.explode("rules")).count()
+    expected = validate_orders(orders).distinct()
+    assert sorted(map(tuple, v.collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_raw_csv_reader_handles_missing_words(spark, scratch):
     path = f"{scratch}/raw.csv"
     # A small export made up for the test, columns in their own order.
