@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from refundlens.functions.expressions import cents, hours_between, seconds_between
 from refundlens.operators.ranking import exact_quantiles
+from refundlens.session import checkpoint_root
 from refundlens.sources.tables import distinct_events
 
 DECISIONS = ("approved", "rejected")
@@ -340,8 +341,20 @@ def sliding_window_alerts(
 
 
 def repeat_request_alerts(events: DataFrame, n: int = 3, window_days: float = 7.0) -> DataFrame:
-    """Customers who submit at least n refund requests within a sliding window."""
-    ev = distinct_events(events, "Customer_ID", "status", "event_time").where(F.col("status") == "submitted")
+    """Customers who submit at least n refund requests within a sliding window.
+
+    The distinct submitted events feed several branches of the window count
+    (events, probes, per-slice counts), each pruned to other columns, so they
+    are checkpointed to the shared checkpoint folder once instead of being
+    de-duplicated per branch; the checkpoint also cuts the lineage.
+    """
+    checkpoint_root(events.sparkSession)
+    ev = (
+        distinct_events(events, "Customer_ID", "status", "event_time")
+        .where(F.col("status") == "submitted")
+        .select("Customer_ID", "event_time")
+        .checkpoint(eager=True)
+    )
     return sliding_window_alerts(ev, n, window_days)
 
 
