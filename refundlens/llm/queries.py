@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from refundlens.llm.exact_duplicates import exact_duplicates
+from refundlens.llm.mixing import mixture
 from refundlens.llm.near_duplicates import near_duplicates
+from refundlens.llm.personal_data import personal_data, span_summary
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -15,3 +18,18 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's near-duplicate group, on four-word shingles and 80% overlap."""
     return near_duplicates(documents(spark, tables_dir), shingle_words=4)
+
+
+def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of equal texts and the row of it that stays."""
+    return exact_duplicates(documents(spark, tables_dir))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes."""
+    return mixture(documents(spark, tables_dir))
+
+
+def personal_data_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and places of the personal data in every document."""
+    return span_summary(personal_data(documents(spark, tables_dir)))
