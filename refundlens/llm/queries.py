@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from refundlens.llm.exact_duplicates import exact_duplicates
+from refundlens.llm.fingerprints import edited_fingerprints
 from refundlens.llm.mixing import mixture
 from refundlens.llm.near_duplicates import near_duplicates
 from refundlens.llm.personal_data import personal_data, span_summary
+from refundlens.llm.toxicity import ToxicityModel, fit_toxicity, toxicity
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,3 +36,25 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and places of the personal data in every document."""
     return span_summary(personal_data(documents(spark, tables_dir)))
+
+
+def held_out() -> Column:
+    """The third of the documents whose labels no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str) -> ToxicityModel:
+    """The toxicity classifier, fitted on labels that are not held out."""
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    return fit_toxicity(documents(spark, tables_dir), labels.where(~held_out()))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score and verdict of every document."""
+    scored = toxicity(documents(spark, tables_dir), toxicity_model(spark, tables_dir))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of a half-replaced copy, with their likeness."""
+    return edited_fingerprints(documents(spark, tables_dir))
