@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refundlens.llm.chat import repaired_chats
+from refundlens.llm.encoding import SharedVocabulary, decode, with_token_ids
 from refundlens.llm.exact_duplicates import exact_duplicates
 from refundlens.llm.fingerprints import edited_fingerprints
+from refundlens.llm.licenses import fit_licences, licence_notices
 from refundlens.llm.mixing import mixture
 from refundlens.llm.near_duplicates import near_duplicates
 from refundlens.llm.personal_data import personal_data, span_summary
+from refundlens.llm.token_counts import token_count
 from refundlens.llm.toxicity import ToxicityModel, fit_toxicity, toxicity
+from refundlens.llm.vocabulary import model_path, read_vocabulary
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,3 +63,27 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and of a half-replaced copy, with their likeness."""
     return edited_fingerprints(documents(spark, tables_dir))
+
+
+def licences_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence notices of every document."""
+    docs = documents(spark, tables_dir)
+    return licence_notices(docs, fit_licences(docs))
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of tokens of every document, with the model file's pieces read as a unigram vocabulary."""
+    shared = SharedVocabulary(spark, read_vocabulary(model_path()))
+    return documents(spark, tables_dir).select("doc_id", token_count(F.col("text"), shared).alias("n_tokens"))
+
+
+def formatted_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation repaired and rendered turn by turn."""
+    return repaired_chats(spark.read.parquet(f"{tables_dir}/conversations.parquet"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's piece ids and the text that they decode to."""
+    vocabulary = read_vocabulary(model_path())
+    encoded = with_token_ids(documents(spark, tables_dir).select("doc_id", "text"), vocabulary).drop("text")
+    return encoded.withColumn("decoded", decode(F.col("token_ids"), SharedVocabulary(spark, vocabulary)))
