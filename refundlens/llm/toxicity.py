@@ -61,7 +61,10 @@ def text_features(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.arange(PATTERNS), found + PATTERNS]), np.concatenate([shares, values])
 
 
-@F.arrow_udf(T.StructType().add("ids", T.ArrayType(T.IntegerType())).add("weights", T.ArrayType(T.FloatType())))
+_FEATURES = T.StructType().add("ids", T.ArrayType(T.IntegerType())).add("weights", T.ArrayType(T.FloatType()))
+
+
+@F.arrow_udf(_FEATURES)
 def _features(texts: pa.Array) -> pa.Array:
     found = [text_features(data) for data in text_bytes(texts)]
     return pa.StructArray.from_arrays(
@@ -79,17 +82,16 @@ class ToxicityModel:
 
     ids: np.ndarray
     weights: np.ndarray
-    bias: float
 
     def score(self, text: Column) -> Column:
         """Probability from 0 to 1 that a text is toxic; a null text scores as an empty one."""
-        ids, weights, bias = self.ids, self.weights, self.bias
+        ids, weights = self.ids, self.weights
 
         @F.arrow_udf("double")
         def score(texts: pa.Array) -> pa.Array:
             table = np.zeros((1 << FEATURE_BITS) + PATTERNS)
             table[ids] = weights
-            total = [float(values @ table[found]) + bias for found, values in map(text_features, text_bytes(texts))]
+            total = [float(values @ table[found]) for found, values in map(text_features, text_bytes(texts))]
             return pa.array(1 / (1 + np.exp(-np.clip(np.array(total, float), -500, 500))) if len(ids) else np.zeros(len(texts)))
 
         return score(text)
@@ -104,11 +106,6 @@ class Sample:
     rows: np.ndarray
     labels: np.ndarray
 
-    def only(self, wanted: np.ndarray) -> Sample:
-        """The sample with the features that `wanted` marks."""
-        held = wanted[self.ids]
-        return Sample(self.ids[held], self.values[held], self.rows[held], self.labels)
-
 
 def label_model(votes: np.ndarray, labels: np.ndarray, passes: int = 20) -> np.ndarray:
     """Probability that each text is toxic, from voters (columns of 0 and 1) and reviewers' labels.
@@ -149,25 +146,23 @@ def _votes(sample: Sample, strength: np.ndarray) -> np.ndarray:
     return values > np.quantile(values[sample.labels == 0], 1 - CLEAN_VOTES, axis=0)
 
 
-def fit_sample(sample: Sample, kept: int = 2000, steps: int = 300) -> ToxicityModel:
-    """The classifier for a sample of labelled texts."""
-    size, n = (1 << FEATURE_BITS) + PATTERNS, len(sample.labels)
-    toxic = sample.labels.sum()
-    if not toxic or toxic == n:
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 0.0)
-    on_toxic = np.bincount(sample.ids, sample.labels[sample.rows], minlength=size)
-    on_clean = np.bincount(sample.ids, minlength=size) - on_toxic
-    ratio = np.log((on_toxic + 0.5) / (toxic + 1)) - np.log((on_clean + 0.5) / (n - toxic + 1))
-    strength = ratio / np.sqrt(1 / (on_toxic + 0.5) + 1 / (on_clean + 0.5))
-    strength[(on_toxic + on_clean < LEAST_TEXTS)] = 0
-    strength[:PATTERNS] = 0
-    wanted = np.zeros(size, bool)
-    wanted[np.argsort(-np.abs(strength))[:kept]] = True
-    wanted &= strength != 0
-    wanted[:PATTERNS] = True
-    sample = sample.only(wanted)
-    target = label_model(_votes(sample, strength), sample.labels)
+def telling_features(ids: np.ndarray, texts: np.ndarray, on_toxic: np.ndarray, toxic: int, clean: int, kept: int = 2000) -> tuple:
+    """(ids, log ratio, strength) of the features whose share of toxic texts differs most from that of clean ones.
+
+    `texts` and `on_toxic` count the labelled texts with each feature. The patterns are always kept.
+    """
+    ratio = np.log((on_toxic + 0.5) / (toxic + 1)) - np.log((texts - on_toxic + 0.5) / (clean + 1))
+    strength = ratio / np.sqrt(1 / (on_toxic + 0.5) + 1 / (texts - on_toxic + 0.5))
+    best = np.lexsort((ids, -np.abs(strength)))
+    best = best[ids[best] >= PATTERNS][:kept]
+    none = np.zeros(PATTERNS)
+    return np.append(np.arange(PATTERNS), ids[best]), np.append(none, ratio[best]), np.append(none, strength[best])
+
 
+def fit_sample(sample: Sample, ids: np.ndarray, ratio: np.ndarray, strength: np.ndarray, steps: int = 300) -> ToxicityModel:
+    """The classifier for a sample of labelled texts, whose feature ids are places in `ids`."""
+    n, size = len(sample.labels), len(ids)
+    target = label_model(_votes(sample, strength), sample.labels)
     scale = np.minimum(np.abs(ratio), 4) * 3
     scale[:PATTERNS] = 1
     values = sample.values * scale[sample.ids]
@@ -177,8 +172,25 @@ def fit_sample(sample: Sample, kept: int = 2000, steps: int = 300) -> ToxicityMo
         slope = np.bincount(sample.ids, values * ((guess - target) / n)[sample.rows], minlength=size) + 1e-5 * weights
         slopes += slope**2
         weights -= 0.3 * slope / np.sqrt(slopes)
-    ids = np.flatnonzero(wanted)
-    return ToxicityModel(ids, (weights * scale)[ids], 0.0)
+    return ToxicityModel(ids, weights * scale)
+
+
+def _only(wanted: np.ndarray):
+    """Keeps the wanted features of a text; their ids become places in `wanted`."""
+
+    @F.arrow_udf(_FEATURES)
+    def only(features: pa.Array) -> pa.Array:
+        ids, values = [], []
+        place = np.full((1 << FEATURE_BITS) + PATTERNS, -1, np.int32)
+        place[wanted] = np.arange(len(wanted))
+        for row in features:
+            at = place[row["ids"].values.to_numpy()]
+            ids.append(at[at >= 0])
+            values.append(row["weights"].values.to_numpy()[at >= 0])
+        arrays = [pa.array(ids, pa.list_(pa.int32())), pa.array(values, pa.list_(pa.float32()))]
+        return pa.StructArray.from_arrays(arrays, ["ids", "weights"])
+
+    return only
 
 
 def fit_toxicity(
@@ -196,19 +208,19 @@ def fit_toxicity(
         .join(F.broadcast(chosen), "id")
         .select("id", "label", _features("text").alias("features"))
     )
-    table = rows.orderBy("id", "label").select("label", "features.ids", "features.weights").limit(fit_rows).toArrow()
-    if not table.num_rows:
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 0.0)
+    n, toxic = rows.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    if toxic in (0, n):
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0))
+    counts = rows.select("label", F.explode("features.ids").alias("feature")).groupBy("feature")
+    counts = counts.agg(F.count("label").alias("texts"), F.sum("label").alias("toxic")).where(F.col("texts") >= LEAST_TEXTS)
+    found = counts.toArrow()
+    telling = telling_features(*(found[c].to_numpy() for c in ("feature", "texts", "toxic")), toxic, n - toxic)
+    table = rows.select("id", "label", _only(telling[0])("features").alias("f")).select("id", "label", "f.*").toArrow()
+    table = table.take(np.lexsort((table["label"].to_numpy(), table["id"].to_numpy())))
     ids, weights = table["ids"].combine_chunks(), table["weights"].combine_chunks()
     sizes = np.diff(ids.offsets.to_numpy())
-    return fit_sample(
-        Sample(
-            ids.flatten().to_numpy(),
-            weights.flatten().to_numpy(),
-            np.repeat(np.arange(len(sizes), dtype=np.int32), sizes),
-            table["label"].to_numpy(),
-        )
-    )
+    places = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    return fit_sample(Sample(ids.flatten().to_numpy(), weights.flatten().to_numpy(), places, table["label"].to_numpy()), *telling)
 
 
 def toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
