@@ -24,9 +24,9 @@ from refundlens.llm.tables import free_name
 from refundlens.llm.vocabulary import USER_DEFINED, Vocabulary
 
 #: Characters of new words that are indexed at once.
-INDEX_CHARS = 1 << 18
+INDEX_CHARS = 1 << 17
 #: Words whose encodings a worker remembers.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 200_000
 
 
 class Encoder:
@@ -41,7 +41,7 @@ class Encoder:
         self.width = int(self.lengths.max(initial=1))
         self.first = self._rows(names, 0)
         self.last = self._rows(names, 0xFFFFFFFF)
-        self.settled = lru_cache(1 << 20)(self._settled)
+        self.settled = lru_cache(1 << 18)(self._settled)
 
     def _rows(self, names: list[str], filler: int) -> np.ndarray:
         """Pieces as strings of equal width; characters count from 1, so that padding sorts first."""
@@ -152,7 +152,7 @@ class Encoder:
         for text in texts:
             waiting.append(self.vocabulary.parts(text or ""))
             chars += len(text or "")
-            if chars > 1 << 22:
+            if chars > 1 << 20:
                 out += self._flush(waiting)
                 waiting, chars = [], 0
         return out + self._flush(waiting)
