@@ -1,17 +1,15 @@
 """SentencePiece encoding by suffix-array matching, and decoding.
 
-The words of a batch of texts that have not been met before are joined to one
-index text. Its suffixes are sorted, every piece of the vocabulary finds the
+The distinct words of a batch of texts are joined to one index text. Its suffixes are sorted, every piece of the vocabulary finds the
 range of suffixes that begin with it by binary search, and the occurrences,
 sorted by position, are the edges of a graph over the text. Relaxing the edges
-in order gives each word's encoding: the path of the best score for a unigram
+in order, for all words at once, gives each word's encoding: the path of the best score for a unigram
 model; for a model of merged pairs the only path on which no two neighbours
 would have been merged otherwise.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -23,25 +21,28 @@ from pyspark.sql import types as T
 from refundlens.llm.tables import free_name
 from refundlens.llm.vocabulary import USER_DEFINED, Vocabulary
 
-#: Characters of new words that are indexed at once.
-INDEX_CHARS = 1 << 17
-#: Words whose encodings a worker remembers.
-KNOWN_WORDS = 200_000
+#: Characters of texts that are encoded at once; a longer text is a batch by itself.
+BATCH_CHARS = 1 << 20
+#: State of a position: not reached, or reached without a piece that a next one could merge with.
+UNREACHED, ALONE = -2, -1
 
 
 class Encoder:
-    """Encodes and decodes texts with one vocabulary."""
+    """Encodes texts with one vocabulary."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.known: dict[str, tuple[int, ...]] = {}
         names = list(vocabulary.ids)
         self.piece_ids = np.array([vocabulary.ids[p] for p in names])
         self.lengths = np.array([len(p) for p in names])
         self.width = int(self.lengths.max(initial=1))
         self.first = self._rows(names, 0)
         self.last = self._rows(names, 0xFFFFFFFF)
-        self.settled = lru_cache(1 << 18)(self._settled)
+        highest, lowest = score_range(vocabulary)
+        bonus = np.array(vocabulary.kinds) == USER_DEFINED
+        lengths = np.array([len(p) for p in vocabulary.pieces])
+        self.gains = np.append(np.where(bonus, lengths * highest - 0.1, vocabulary.scores), lowest - 10)
+        self.pairs, self.verdicts = np.zeros(0, np.int64), np.zeros(0, bool)
 
     def _rows(self, names: list[str], filler: int) -> np.ndarray:
         """Pieces as strings of equal width; characters count from 1, so that padding sorts first."""
@@ -51,7 +52,7 @@ class Encoder:
         return rows.view(f"U{self.width}").ravel()
 
     def edges(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end and id of every occurrence of a piece in the index text, sorted by end, longest first."""
+        """Start, end and id of every occurrence of a piece in the index text."""
         padded = np.concatenate([text, np.zeros(self.width - 1, np.uint32)])
         suffixes = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, self.width))
         suffixes = suffixes.view(f"U{self.width}").ravel()
@@ -59,61 +60,70 @@ class Encoder:
         suffixes = suffixes[order]
         low, high = np.searchsorted(suffixes, self.first, "left"), np.searchsorted(suffixes, self.last, "right")
         counts = high - low
-        inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        starts = order[np.repeat(low, counts) + inside]
-        ends = starts + np.repeat(self.lengths, counts)
-        place = np.lexsort((starts, ends))
-        return starts[place], ends[place], np.repeat(self.piece_ids, counts)[place]
-
-    def learn(self, words: list[str]) -> None:
-        """Encodes new words, a bounded part of them at a time."""
-        held, size = [], 0
-        for word in words:
-            held.append(word)
-            size += len(word) + 1
-            if size >= INDEX_CHARS:
-                self._learn(held)
-                held, size = [], 0
-        if held:
-            self._learn(held)
-
-    def _learn(self, words: list[str]) -> None:
-        text = np.concatenate([np.append(_codes(w), np.uint32(0)) for w in words])
-        starts, ends, pieces = (x.tolist() for x in self.edges(text))
-        relax = self._relax_merges if self.vocabulary.merges else self._relax_scores
-        at = edge = 0
-        for word in words:
-            stop, own = at + len(word), []
-            while edge < len(ends) and ends[edge] <= stop:
-                own.append((starts[edge] - at, ends[edge] - at, pieces[edge]))
-                edge += 1
-            self.known[word] = tuple(relax(word, own))
-            at = stop + 1
-
-    def _walk(self, word: str, back: list) -> list[int]:
-        """The ids on the path that ends with the word, from the last edge to each position."""
-        parts, at = [], len(word)
-        while at:
-            start, piece = back[at]
-            parts.append([piece] if piece >= 0 else self.vocabulary.unknown_ids(word[start]))
-            at = start
-        return [i for part in reversed(parts) for i in part]
-
-    def _relax_merges(self, word: str, edges: list[tuple[int, int, int]]) -> list[int]:
-        back: list = [None] * (len(word) + 1)
-        back[0] = (0, -1)
-        edge = 0
-        for end in range(1, len(word) + 1):
-            alone = True
-            while edge < len(edges) and edges[edge][1] == end:
-                start, _, piece = edges[edge]
-                edge += 1
-                alone &= start != end - 1
-                if back[end] is None and back[start] is not None and self.settled(back[start][1] if start else -1, piece):
-                    back[end] = (start, piece)
-            if alone and back[end] is None and back[end - 1] is not None:
-                back[end] = (end - 1, -1)
-        return self._walk(word, back)
+        starts = order[np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
+        return starts, starts + np.repeat(self.lengths, counts), np.repeat(self.piece_ids, counts)
+
+    def learn(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The piece ids of all words in a row, and where each word's ids begin."""
+        text = _codes("\0".join(words) + "\0")
+        sizes = np.array([len(w) for w in words])
+        stops = np.cumsum(sizes + 1) - 1
+        begins = stops - sizes
+        text[stops] = 0
+        starts, ends, pieces = self.edges(text)
+        single = np.zeros(len(text), bool)
+        single[stops] = True
+        single[starts[ends == starts + 1]] = True
+        outside = np.flatnonzero(~single)
+        starts, ends = np.append(starts, outside), np.append(ends, outside + 1)
+        pieces = np.append(pieces, np.full(len(outside), len(self.vocabulary.pieces)))
+        level = ends - np.repeat(begins, sizes + 1)[ends - 1]
+        order = np.argsort(level.astype(np.uint16) if level.max(initial=0) < 1 << 16 else level, kind="stable")
+        starts, ends, pieces = starts[order], ends[order], pieces[order]
+        bounds = np.flatnonzero(np.diff(level[order], prepend=0, append=-1))
+        last, back, best = np.full(len(text), UNREACHED), np.zeros(len(text), np.int64), np.zeros(len(text))
+        last[begins] = ALONE
+        for low, high in zip(bounds[:-1], bounds[1:], strict=True):
+            start, end, piece = starts[low:high], ends[low:high], pieces[low:high]
+            chosen = self._merged(last[start], piece) if self.vocabulary.merges else self._scored(best, start, end, piece)
+            end, start, piece = end[chosen], start[chosen], piece[chosen]
+            last[end], back[end] = piece, start
+        path, at = np.zeros(len(text), bool), stops[sizes > 0]
+        first = np.zeros(len(text), bool)
+        first[begins] = True
+        while len(at):
+            path[at] = True
+            at = back[at]
+            at = at[~first[at]]
+        found = np.flatnonzero(path)
+        ids, counts = last[found], np.ones(len(found), np.int64)
+        unknown = np.flatnonzero(ids == len(self.vocabulary.pieces))
+        if len(unknown):
+            spelled = [self.vocabulary.unknown_ids(chr(text[found[i] - 1] - 1)) for i in unknown]
+            counts[unknown] = [len(x) for x in spelled]
+            ids = np.repeat(ids, counts)
+            ids[ids == len(self.vocabulary.pieces)] = list(chain.from_iterable(spelled))
+        before = np.concatenate([[0], np.cumsum(counts)])
+        return ids.astype(np.int32), before[np.append(np.searchsorted(found, begins, "right"), len(found))]
+
+    def _merged(self, left: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """Edges whose piece stays apart from the one before it; a character outside the vocabulary always does."""
+        outside = len(self.vocabulary.pieces)
+        left = np.where(left == outside, ALONE, left)
+        usable = np.flatnonzero((left != UNREACHED) & (piece != outside))
+        keys = (left[usable] + 1) * outside + piece[usable]
+        at = np.minimum(np.searchsorted(self.pairs, keys), max(0, len(self.pairs) - 1))
+        new = np.sort(keys[self.pairs[at] != keys] if len(self.pairs) else keys)
+        if len(new):
+            new = new[np.diff(new, prepend=-1) > 0]
+            settled = [self._settled(int(k) // outside - 1, int(k) % outside) for k in new]
+            keyed, verdicts = np.append(self.pairs, new), np.append(self.verdicts, settled)
+            order = np.argsort(keyed)
+            self.pairs, self.verdicts = keyed[order], verdicts[order].astype(bool)
+            at = np.searchsorted(self.pairs, keys)
+        chosen = usable[self.verdicts[at]] if len(keys) else usable
+        alone = np.flatnonzero((piece == outside) & (left != UNREACHED))
+        return np.concatenate([alone, chosen])  # a piece to the same end comes later and replaces it
 
     def _settled(self, left: int, right: int) -> bool:
         """Whether merging the characters of two neighbouring pieces gives just these two (-1: no left piece)."""
@@ -128,23 +138,13 @@ class Encoder:
             i = min(merges)[1]
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
 
-    def _relax_scores(self, word: str, edges: list[tuple[int, int, int]]) -> list[int]:
-        scores, kinds = self.vocabulary.scores, self.vocabulary.kinds
-        best, back = [0.0] + [float("-inf")] * len(word), [(0, -1)] + [None] * len(word)
-        highest, lowest = score_range(self.vocabulary)
-        edge = 0
-        for end in range(1, len(word) + 1):
-            alone = True
-            while edge < len(edges) and edges[edge][1] == end:
-                start, _, piece = edges[edge]
-                edge += 1
-                alone &= start != end - 1
-                gain = (end - start) * highest - 0.1 if kinds[piece] == USER_DEFINED else scores[piece]
-                if best[start] + gain > best[end]:
-                    best[end], back[end] = best[start] + gain, (start, piece)
-            if alone and best[end - 1] + lowest - 10 > best[end]:
-                best[end], back[end] = best[end - 1] + lowest - 10, (end - 1, -1)
-        return self._walk(word, back)
+    def _scored(self, best: np.ndarray, start: np.ndarray, end: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """The edge of the best score to each end; of equal ones that with the longest piece."""
+        scores = best[start] + self.gains[piece]
+        order = np.lexsort((start, -scores, end))
+        chosen = order[np.flatnonzero(np.diff(end[order], prepend=-1))]
+        best[end[chosen]] = scores[chosen]
+        return chosen
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The piece ids of each text; null counts as empty."""
@@ -152,16 +152,21 @@ class Encoder:
         for text in texts:
             waiting.append(self.vocabulary.parts(text or ""))
             chars += len(text or "")
-            if chars > 1 << 20:
-                out += self._flush(waiting)
+            if chars > BATCH_CHARS:
+                out += self._encode(waiting)
                 waiting, chars = [], 0
-        return out + self._flush(waiting)
-
-    def _flush(self, texts: list[list[str]]) -> list[np.ndarray]:
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        self.learn(sorted(set(chain.from_iterable(texts)) - self.known.keys()))
-        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, parts)), np.int32) for parts in texts]
+        return out + self._encode(waiting)
+
+    def _encode(self, texts: list[list[str]]) -> list[np.ndarray]:
+        places = {word: i for i, word in enumerate(dict.fromkeys(chain.from_iterable(texts)))}
+        if not places:
+            return [np.zeros(0, np.int32) for _ in texts]
+        ids, begins = self.learn(list(places))
+        words = np.fromiter(map(places.__getitem__, chain.from_iterable(texts)), np.int64)
+        counts = np.diff(begins)[words]
+        stops = np.cumsum(counts)
+        ids = ids[np.repeat(begins[words] - stops + counts, counts) + np.arange(counts.sum())]
+        return np.split(ids, np.append(0, stops)[np.cumsum([len(t) for t in texts])[:-1]])
 
 
 def _codes(text: str) -> np.ndarray:

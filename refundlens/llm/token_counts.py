@@ -14,10 +14,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from refundlens.llm.encoding import KNOWN_WORDS, SharedVocabulary, score_range
+from refundlens.llm.encoding import SharedVocabulary, score_range
 from refundlens.llm.vocabulary import USER_DEFINED, Vocabulary
 
 
+#: Words whose counts a worker remembers.
+KNOWN_WORDS = 200_000
+
+
 class Counter:
     """Counts the tokens of texts; scores are summed by word, in double precision."""
 

@@ -46,8 +46,10 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def text_bytes(texts: pa.Array) -> Iterator[np.ndarray]:
     """The UTF-8 bytes of each text, without copying; null counts as empty."""
-    texts = texts.cast(pa.large_string())
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+    if not len(texts):
+        return
+    width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    offsets = np.frombuffer(texts.buffers()[1], width)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     valid = texts.is_valid().to_numpy(zero_copy_only=False)
     for i in range(len(texts)):
