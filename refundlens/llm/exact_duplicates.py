@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refundlens.llm.tables import free_name, lower_ascii, written
+from refundlens.llm.tables import lower_ascii, written
 
 #: Entries (distinct texts) of a bucket at most.
 BUCKET_ENTRIES = 100_000
@@ -95,18 +95,15 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", m
     )
 
 
-def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", most: int = BUCKET_ENTRIES) -> DataFrame:
     """The rows of docs with their columns, one for each distinct text: the one with the largest key.
 
-    Of rows that share key and text, one stays.
+    Of rows that share key and text, one stays. The rows travel as the entries
+    of the index, so every text is shuffled once, after copies are combined.
     """
-    verdicts = written(exact_duplicates(docs, key, text).select(F.col(key).alias("id"), "text_sha256", "kept"))
-    digest = free_name(docs, "digest")
-    dropped = written(verdicts.where(~F.col("kept")).select("id", "text_sha256").distinct())
-    repeated = written(verdicts.where("kept").groupBy("id", "text_sha256").count().where("count > 1"))
-    rows = docs.withColumn(digest, F.sha2(lower_ascii(F.col(text)), 256))
-    same = lambda other: rows[key].eqNullSafe(other["id"]) & (rows[digest] == other["text_sha256"])
-    rows = rows.join(dropped, same(dropped), "left_anti")
-    once = rows.join(repeated, same(repeated), "left_anti")
-    more = rows.join(repeated, same(repeated), "left_semi").dropDuplicates([key, digest])
-    return once.union(more).drop(digest)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), lower_ascii(F.col(text)).alias("body"))
+    rows = rows.withColumn("hash", F.xxhash64("body"))
+    slots, depth = directory(rows, most)
+    placed = rows.withColumn("slot", leading_bits(F.col("hash"), depth)).join(slots, "slot")
+    entries = placed.groupBy("bucket", "hash", "body").agg(F.max_by("row", F.struct(f"row.`{key}`")).alias("row"))
+    return entries.select("row.*")

@@ -96,5 +96,6 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, key: str = "d
     """The rows of docs with their columns, each as often as the mix takes it. Options as in `mixture`."""
     copies = written(mixture(docs, weights, key, **options).select(F.col(key).alias("id"), "copies").distinct())
     times = free_name(docs, "copies")
-    rows = docs.join(copies.withColumnRenamed("copies", times), docs[key].eqNullSafe(copies["id"])).drop(copies["id"])
+    copies = copies.withColumnRenamed("copies", times).hint("merge")
+    rows = docs.join(copies, docs[key].eqNullSafe(copies["id"])).drop(copies["id"])
     return rows.withColumn(times, F.explode(F.array_repeat(F.lit(0), F.col(times).cast("int")))).drop(times)

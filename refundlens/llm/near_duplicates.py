@@ -113,22 +113,28 @@ def _shingles(shingle_words: int):
 
 
 def _similar_in_blocks(most_bits: int):
-    """Pairs of different components whose sketches are close, from two blocks of a bucket."""
+    """Pairs of different components whose sketches are close, from two blocks of a bucket.
+
+    A pair is listed once, in the first bucket that its texts share.
+    """
 
     @F.arrow_udf("array<struct<i: int, j: int>>")
-    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        def block(rows: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+    def similar(buckets: pa.Array, left: pa.Array, right: pa.Array) -> pa.Array:
+        def block(rows: pa.Scalar) -> tuple[np.ndarray, ...]:
             values = rows.values
-            sketches = values.field("sketch").flatten().to_numpy(zero_copy_only=False).reshape(len(values), -1)
-            return values.field("component_hash").to_numpy(zero_copy_only=False), sketches
+            wide = [values.field(c).flatten().to_numpy(zero_copy_only=False).reshape(len(values), -1) for c in ("sketch", "bands")]
+            return (*(values.field(c).to_numpy(zero_copy_only=False) for c in ("component_hash", "place", "outside")), *wide)
 
         found = []
-        for a, b in zip(left, right, strict=True):
-            (components, sketches), (others, other_sketches) = block(a), block(b)
+        for bucket, a, b in zip(buckets.to_pylist(), left, right, strict=True):
+            (components, places, _, sketches, bands), (others, other_places, outside, other_sketches, other_bands) = block(a), block(b)
             differing = np.zeros((len(components), len(others)), np.int32)
             for word in range(sketches.shape[1]):
                 differing += np.bitwise_count(sketches[:, word, None] ^ other_sketches[None, :, word])
-            pairs = np.argwhere((differing <= most_bits) & (components[:, None] != others[None, :]))
+            once = ~outside[None, :] | (places[:, None] < other_places[None, :])
+            i, j = np.nonzero((differing <= most_bits) & (components[:, None] != others[None, :]) & once)
+            first = (bands[i] == other_bands[j]).argmax(axis=1)
+            pairs = np.column_stack([i, j])[bands[i, first] == bucket]
             found.append([{"i": int(i), "j": int(j)} for i, j in pairs])
         return pa.array(found, pa.list_(pa.struct([("i", pa.int32()), ("j", pa.int32())])))
 
@@ -186,7 +192,7 @@ def near_duplicates(
     needed = written(shared.select("id").distinct())
     sets = written(
         docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-        .join(needed, "id", "left_semi")
+        .join(needed.hint("merge"), "id", "left_semi")
         .select("id", _shingles(shingle_words)(F.col("text")).alias("shingles"))
     )
     sketches = texts.select("id", "sketch")
@@ -195,7 +201,7 @@ def near_duplicates(
     stars = shared.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
     links = _confirmed(stars, sketches, sets, percent, most_bits)
     links = connected_components(links).select(F.col("component").alias("a"), F.col("node").alias("b"))
-    more = _confirmed(_unsettled(shared, links, sketches, most_bits), sketches, sets, percent, most_bits)
+    more = _confirmed(_unsettled(shared, links, texts.select("id", "sketch", "bands"), most_bits), sketches, sets, percent, most_bits)
     components = connected_components(links.union(more))
 
     labelled = sets_of_one.join(components, F.col("first_id") == F.col("node"), "left").select(
@@ -239,12 +245,12 @@ def _unsettled(shared: DataFrame, links: DataFrame, sketches: DataFrame, most_bi
         .join(sketches, "id")
         .withColumn("block", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK_ROWS)))
     )
-    row = F.struct("id", F.xxhash64("component").alias("component_hash"), "sketch")
+    row = F.struct("id", F.xxhash64("component").alias("component_hash"), F.xxhash64("id").alias("place"), "outside", "sketch", "bands")
     blocks = lambda table, name: table.groupBy("bucket", "block").agg(F.collect_list(row).alias(name)).drop("block")
     held = written(held)
     compared = blocks(held.where("outside"), "left_rows").join(blocks(held, "right_rows"), "bucket")
     return (
-        compared.withColumn("pair", F.explode(_similar_in_blocks(most_bits)(F.col("left_rows"), F.col("right_rows"))))
+        compared.withColumn("pair", F.explode(_similar_in_blocks(most_bits)("bucket", "left_rows", "right_rows")))
         .select(F.expr("left_rows[pair.i].id").alias("x"), F.expr("right_rows[pair.j].id").alias("y"))
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         .distinct()

@@ -34,7 +34,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near copies."""
     dropped = written(near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct())
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
