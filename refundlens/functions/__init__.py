@@ -1,43 +1 @@
-"""Column-level building blocks: rounding, money, reasons, cities and dates."""
-
-from refundlens.functions.expressions import (
-    canonical_reason,
-    cents,
-    city_key,
-    customer_id,
-    half_up_int,
-    half_up_ratio,
-    hours_between,
-    money,
-    money_sum,
-    money_times,
-    parse_dayfirst,
-    percent,
-    rate_tier,
-    round_even,
-    score_tier,
-    seconds_between,
-    trimmed_or_null,
-    uniform,
-)
-
-__all__ = [
-    "canonical_reason",
-    "cents",
-    "city_key",
-    "customer_id",
-    "half_up_int",
-    "half_up_ratio",
-    "hours_between",
-    "money",
-    "money_sum",
-    "money_times",
-    "parse_dayfirst",
-    "percent",
-    "rate_tier",
-    "round_even",
-    "score_tier",
-    "seconds_between",
-    "trimmed_or_null",
-    "uniform",
-]
+"""Column expressions shared by the operators."""

@@ -13,9 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from refundlens.session import checkpoint_root
+
 
 def global_rank(df: DataFrame, order_cols, name: str = "rank", partitions: int | None = None) -> DataFrame:
     """Adds a 1-based rank column in the order of order_cols (which must be a total order)."""
+    checkpoint_root(df.sparkSession)
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
     sorted_df = (
         df.repartitionByRange(n, *order_cols)
@@ -65,6 +68,7 @@ def exact_quantiles(df: DataFrame, keys, value: str, probs, names=None) -> DataF
     keys = list(keys)
     names = list(names or [f"p{int(round(p * 100))}" for p in probs])
     spark = df.sparkSession
+    checkpoint_root(spark)
     n_parts = max(1, spark.sparkContext.defaultParallelism)
     vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     ordered = (

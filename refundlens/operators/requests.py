@@ -221,13 +221,13 @@ def refunds_by_channel(events: DataFrame) -> DataFrame:
 def open_request_backlog(events: DataFrame) -> DataFrame:
     """Requests submitted but undecided at the end of each day.
 
-    Each request adds +1 on its submission day and -1 on the day it stops
-    being open; a running sum over the calendar (one row per day) gives the
+    Each request adds +1 on its submission day and, once decided, -1 on the day
+    it stops being open; a running sum over the calendar (one row per day) gives the
     backlog. No request is paired with any day, so the cost is linear.
     """
     d = request_decisions(events).where(F.col("submitted_at").isNotNull())
     sub_day = F.to_date("submitted_at")
-    close_day = F.greatest(sub_day, F.to_date("decided_at"))
+    close_day = F.when(F.col("decided_at").isNotNull(), F.greatest(sub_day, F.to_date("decided_at")))
     deltas = d.select(
         F.explode(
             F.array(

@@ -101,7 +101,7 @@ def with_signals(rollup: DataFrame, length_digits: int | None = None) -> DataFra
 
 
 def _refunding(orders: DataFrame) -> DataFrame:
-    return customer_reason_rollup(orders).filter(F.col("Total_Refunds") > 0)
+    return customer_reason_rollup(orders.filter("Refund_Requested")).filter(F.col("Total_Refunds") > 0)
 
 
 def reason_repetition(orders: DataFrame) -> DataFrame:

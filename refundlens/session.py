@@ -10,7 +10,6 @@ visible to the executors and is lost with that machine.
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -56,10 +55,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:
-    """A path below the shared checkpoint folder, for job outputs and state."""
-    return "/".join([checkpoint_root(spark), *[p.strip("/") for p in parts]])
+    """A path for job outputs and state that later applications find again.
 
-
-def fresh_dir(spark: SparkSession, *parts: str) -> str:
-    """A new, unique path below the shared checkpoint folder."""
-    return shared_dir(spark, *parts, uuid.uuid4().hex)
+    Spark keeps an application's checkpoints in a folder of its own below the
+    configured one, so job paths start at the configured folder itself. Without
+    the setting they last as long as the session's private folder.
+    """
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    root = root.rstrip("/") + "/refundlens" if root else checkpoint_root(spark)
+    return "/".join([root, *[p.strip("/") for p in parts]])

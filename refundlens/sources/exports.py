@@ -32,9 +32,10 @@ ACCEPTED_COLUMNS = (
 )
 
 # One CSV field: a double-quoted run with doubled quotes inside, or unquoted text without quotes or commas.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^",]*)'
-_LINE = f"^{_FIELD}(?:,{_FIELD})*$"
-_QUOTED = r'"(?:[^"]|"")*"'
+# Possessive quantifiers keep the match of a very long field from recursing.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = f'(?:{_QUOTED}|[^",]*+)'
+_LINE = f"^{_FIELD}(?:,{_FIELD})*+$"
 
 
 def _missing(c):
