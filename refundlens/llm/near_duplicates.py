@@ -53,11 +53,16 @@ def minhash(shingles: np.ndarray) -> np.ndarray:
     return lowest
 
 
-def band_keys(samples: np.ndarray) -> np.ndarray:
-    """One bucket key per band."""
-    rows = samples.reshape(BANDS, ROWS).astype(np.uint64)
-    keys = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for i in range(ROWS):
+def band_rows(similarity: float) -> int:
+    """Samples per band, as many as still bring pairs of this similarity together as surely as ROWS does at 0.8."""
+    return next((r for r in (ROWS, 4, 3, 2) if (1 - similarity**r) ** (SAMPLES // r) < 3e-6), 1)
+
+
+def band_keys(samples: np.ndarray, size: int = ROWS) -> np.ndarray:
+    """One bucket key per band of `size` samples."""
+    rows = samples.reshape(-1, size).astype(np.uint64)
+    keys = np.arange(1, len(rows) + 1, dtype=np.uint64)
+    for i in range(size):
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + rows[:, i])
     return keys.view(np.int64)
 
@@ -75,7 +80,7 @@ def most_differing_bits(similarity: float) -> int:
     return math.ceil(SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** samples))
 
 
-def _describe(shingle_words: int):
+def _describe(shingle_words: int, size: int):
     @F.arrow_udf("struct<n_shingles: bigint, digest: binary, bands: array<bigint>, sketch: array<bigint>>")
     def describe(texts: pa.Array) -> pa.Array:
         counts, digests, bands, sketches = [], [], [], []
@@ -85,7 +90,7 @@ def _describe(shingle_words: int):
             if len(shingles):
                 samples = minhash(shingles)
                 digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-                bands.append(band_keys(samples))
+                bands.append(band_keys(samples, size))
                 sketches.append(odd_sketch(samples))
             else:
                 digests.append(None)
@@ -128,6 +133,8 @@ def _similar_in_blocks(most_bits: int):
         found = []
         for bucket, a, b in zip(buckets.to_pylist(), left, right, strict=True):
             (components, places, _, sketches, bands), (others, other_places, outside, other_sketches, other_bands) = block(a), block(b)
+            # bitwise_count takes the absolute value of signed numbers.
+            sketches, other_sketches = sketches.view(np.uint64), other_sketches.view(np.uint64)
             differing = np.zeros((len(components), len(others)), np.int32)
             for word in range(sketches.shape[1]):
                 differing += np.bitwise_count(sketches[:, word, None] ^ other_sketches[None, :, word])
@@ -160,24 +167,13 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent:
     )
 
 
-def near_duplicates(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: int = 80
-) -> DataFrame:
-    """Groups documents whose shingle sets overlap by at least `percent` of their union.
-
-    Returns one row per input row: the key, n_shingles (size of the text's set
-    of distinct shingles of `shingle_words` words), component_id (smallest key
-    reachable over such links, itself included) and kept (whether the row is
-    that document). Words are runs of characters other than white space, A-Z
-    read as a-z; a text with fewer words is one shingle of all of them.
+def _compared(docs: DataFrame, key: str, text: str, shingle_words: int, percent: float) -> tuple[DataFrame, ...]:
+    """The described rows, the smallest id of each shingle set, and the links (a, b) between those ids.
 
-    A null, empty or blank text has no shingles and is linked with nothing.
-    A row without a key is linked with nothing, has a null component_id and is
-    kept. Rows that share a key count as one document: equal rows get equal
-    results. Other columns of docs are not read. No rows give no rows.
+    The links come as those of the first pass, the same reduced to stars, and those of the second pass.
     """
     described = written(
-        docs.select(F.col(key).alias("id"), _describe(shingle_words)(F.col(text)).alias("found")).select("id", "found.*")
+        docs.select(F.col(key).alias("id"), _describe(shingle_words, band_rows(percent / 100))(F.col(text)).alias("found")).select("id", "found.*")
     )
     filled = described.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
     sets_of_one = written(filled.groupBy("digest").agg(F.min("id").alias("first_id")))
@@ -200,9 +196,42 @@ def near_duplicates(
 
     stars = shared.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
     links = _confirmed(stars, sketches, sets, percent, most_bits)
-    links = connected_components(links).select(F.col("component").alias("a"), F.col("node").alias("b"))
-    more = _confirmed(_unsettled(shared, links, texts.select("id", "sketch", "bands"), most_bits), sketches, sets, percent, most_bits)
-    components = connected_components(links.union(more))
+    joined = connected_components(links).select(F.col("component").alias("a"), F.col("node").alias("b"))
+    more = _confirmed(_unsettled(shared, joined, texts.select("id", "sketch", "bands"), most_bits), sketches, sets, percent, most_bits)
+    return described, sets_of_one, links, joined, more
+
+
+def near_duplicate_links(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: float = 80
+) -> DataFrame:
+    """Confirmed pairs (a, b) of keys, a < b, that hold the groups of near_duplicates together.
+
+    Every text with a near copy is in a pair. Of a large group not every pair
+    is listed: texts linked with the same text are not compared with each other.
+    """
+    described, sets_of_one, links, _, more = _compared(docs, key, text, shingle_words, percent)
+    equal = described.join(sets_of_one, "digest").where("id != first_id").select(F.col("first_id").alias("a"), F.col("id").alias("b"))
+    return links.union(more).union(equal.distinct())
+
+
+def near_duplicates(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: int = 80
+) -> DataFrame:
+    """Groups documents whose shingle sets overlap by at least `percent` of their union.
+
+    Returns one row per input row: the key, n_shingles (size of the text's set
+    of distinct shingles of `shingle_words` words), component_id (smallest key
+    reachable over such links, itself included) and kept (whether the row is
+    that document). Words are runs of characters other than white space, A-Z
+    read as a-z; a text with fewer words is one shingle of all of them.
+
+    A null, empty or blank text has no shingles and is linked with nothing.
+    A row without a key is linked with nothing, has a null component_id and is
+    kept. Rows that share a key count as one document: equal rows get equal
+    results. Other columns of docs are not read. No rows give no rows.
+    """
+    described, sets_of_one, _, joined, more = _compared(docs, key, text, shingle_words, percent)
+    components = connected_components(joined.union(more))
 
     labelled = sets_of_one.join(components, F.col("first_id") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "first_id").alias("component")

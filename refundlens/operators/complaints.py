@@ -2,8 +2,8 @@
 
 Texts are processed whole. Grouping is by text hash rather than by the text
 itself, so kilobyte-long complaints are not shuffled as keys. No step forms
-all pairs within a group: near copies are linked to one representative per
-candidate group, which keeps the output linear in the number of texts.
+all pairs within a group of near copies: texts linked to the same text are not
+compared with each other.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from refundlens.llm.near_duplicates import near_duplicate_links
+from refundlens.llm.tables import written
 from refundlens.sources.tables import distinct_orders
 
 # A term: a maximal run of Unicode letters, combining marks and decimal digits.
@@ -79,59 +81,52 @@ def reused_complaint_texts(orders: DataFrame, min_customers: int = 2) -> DataFra
     return per.where(F.col("customers") >= F.lit(min_customers))
 
 
-def _minhash(tokens, i: int):
-    return F.array_min(F.transform(tokens, lambda t: F.xxhash64(F.lit(i), t)))
-
-
-def near_duplicate_complaints(orders: DataFrame, threshold: float = 0.8, bands: int = 8, rows: int = 2) -> DataFrame:
+def near_duplicate_complaints(orders: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Customers whose complaint texts are near copies of another customer's text.
 
-    Distinct normalized texts are reduced to word sets and MinHash signatures
-    (bands x rows hashes). Texts sharing a band bucket are candidates; within
-    each bucket every text is compared with the bucket's representative (its
-    smallest hash) by exact Jaccard similarity of the word sets, so a bucket
-    of m texts costs m comparisons, not m^2. Each verified text link is then
-    reported per customer of the copying text against the representative
-    text's first customer. Identical texts (exact reuse) are not reported here.
+    Distinct normalized texts are near copies if the Jaccard similarity of
+    their word sets reaches the threshold. Each link between two texts is
+    reported for every customer of the text with the larger hash, and every
+    customer of the other text is reported with one of its near copies, so no
+    customer with a near copy is left out and the output stays linear in the
+    links. Identical texts (exact reuse) are not reported here.
 
     Columns: Customer_ID, matched_customer_id, text_hash, matched_text_hash, similarity.
     """
     t = complaint_texts(orders)
-    texts = t.select("text_hash", "text").distinct().select(
-        "text_hash", F.array_distinct(F.regexp_extract_all("text", F.lit(TERM_PATTERN), 0)).alias("words")
-    ).where(F.size("words") > 0)
-    sig = F.array(*[_minhash(F.col("words"), i) for i in range(bands * rows)])
-    keyed = texts.select(
-        "text_hash",
-        "words",
-        F.posexplode(
-            F.array(*[F.xxhash64(F.slice(sig, b * rows + 1, rows)) for b in range(bands)])
-        ).alias("band", "bucket"),
-    )
-    reps = keyed.groupBy("band", "bucket").agg(F.min("text_hash").alias("rep_hash"))
-    rep_words = texts.select(F.col("text_hash").alias("rep_hash"), F.col("words").alias("rep_words"))
-    linked = (
-        keyed.join(reps, ["band", "bucket"])
-        .where(F.col("text_hash") != F.col("rep_hash"))
-        .select("text_hash", "words", "rep_hash")
-        .distinct()
-        .join(rep_words, "rep_hash")
-    )
-    sim = F.size(F.array_intersect("words", "rep_words")) / F.size(F.array_union("words", "rep_words"))
-    links = linked.select("text_hash", "rep_hash", sim.cast("double").alias("similarity")).where(
-        F.col("similarity") >= F.lit(threshold)
+    users = written(t.select("text_hash", "Customer_ID").distinct())
+    texts = written(
+        t.select("text_hash", "text").distinct().select(
+            "text_hash", F.array_distinct(F.regexp_extract_all("text", F.lit(TERM_PATTERN), 0)).alias("words")
+        ).where(F.size("words") > 0)
     )
-    users = t.select("text_hash", "Customer_ID").distinct()
-    rep_customer = users.groupBy("text_hash").agg(F.min("Customer_ID").alias("matched_customer_id"))
+    spaced = texts.select("text_hash", F.array_join("words", " ").alias("text"))
+    pairs = near_duplicate_links(spaced, "text_hash", shingle_words=1, percent=round(100 * threshold, 9))
+    side = lambda end: texts.select(F.col("text_hash").alias(end), F.col("words").alias(f"words_{end}"))
+    sim = F.size(F.array_intersect("words_a", "words_b")) / F.size(F.array_union("words_a", "words_b"))
+    links = written(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", sim.cast("double").alias("similarity")))
+
+    # The first and last customer of a text: one of them is another customer, if the text has one.
+    ends = users.groupBy("text_hash").agg(F.min("Customer_ID").alias("first"), F.max("Customer_ID").alias("last"))
+
+    def matches(text: str, other: str) -> DataFrame:
+        match = lambda customer: F.struct(F.col(customer).alias("customer"), F.col(other).alias("text_hash"), "similarity")
+        found = links.join(ends.withColumnRenamed("text_hash", other), other)
+        return found.select(F.col(text).alias("text_hash"), match("first").alias("low"), match("last").alias("high"))
+
+    one_each = matches("a", "b").groupBy("text_hash").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    match = F.when(F.col("low.customer") != F.col("Customer_ID"), F.col("low")).otherwise(F.col("high"))
     return (
-        links.join(users, "text_hash")
-        .join(rep_customer.withColumnRenamed("text_hash", "rep_hash"), "rep_hash")
-        .where(F.col("Customer_ID") != F.col("matched_customer_id"))
+        matches("b", "a")
+        .union(one_each)
+        .join(users, "text_hash")
+        .withColumn("match", match)
+        .where(F.col("match.customer") != F.col("Customer_ID"))
         .select(
             "Customer_ID",
-            "matched_customer_id",
+            F.col("match.customer").alias("matched_customer_id"),
             "text_hash",
-            F.col("rep_hash").alias("matched_text_hash"),
-            "similarity",
+            F.col("match.text_hash").alias("matched_text_hash"),
+            "match.similarity",
         )
     )

@@ -6,6 +6,7 @@ import collections
 import hashlib
 import itertools
 import os
+import random
 import re
 import unicodedata
 
@@ -71,6 +72,26 @@ def test_near_duplicates_against_brute_force(spark):
     assert all(r["similarity"] >= 0.8 for r in got)
 
 
+def test_every_near_copy_is_reported(spark):
+    # Made-up texts: chains in which each text differs from the one before in one word of twelve.
+    pick, rows = random.Random(5), []
+    for chain in range(12):
+        words = [f"common{i}" for i in range(6)] + [f"c{chain}x{i}" for i in range(6)]
+        for step in range(12):
+            words[pick.randrange(12)] = f"c{chain}n{step}"
+            rows += [(f"C{chain}_{step}_{copy}", " ".join(words)) for copy in range(1 + step % 2)]
+    rows += [("Z1", "my soup was cold"), ("Z2", "cold was my soup")]
+    table = orders_df(spark, [order(f"n{i}", c, refund=True, Complaint_Text=t) for i, (c, t) in enumerate(rows)])
+    texts = {c: t for c, t in rows}
+    near = lambda a, b: len(set(a.split()) & set(b.split())) / len(set(a.split()) | set(b.split()))
+    expected = {c for c, t in rows if any(u != t and near(t, u) >= 0.8 for u in texts.values())}
+    found = complaints.near_duplicate_complaints(table, threshold=0.8).collect()
+    assert {r["Customer_ID"] for r in found} == expected
+    for r in found:
+        assert r["Customer_ID"] != r["matched_customer_id"]
+        assert r["similarity"] == pytest.approx(near(texts[r["Customer_ID"]], texts[r["matched_customer_id"]])) and r["similarity"] >= 0.8
+
+
 @pytest.fixture(scope="module")
 def sf01():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
