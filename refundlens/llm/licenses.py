@@ -1,14 +1,17 @@
-"""Licence notices in texts: a trained paragraph classifier, confirmed against templates.
-
-A logistic regression over hashed word n-grams assigns each paragraph to a
-licence family or to none. It learns the families from shortened copies of
-their notices, and "none" from paragraphs of the corpus. A prediction counts
-if its probability reaches a threshold calibrated on corpus paragraphs kept
-aside, and if the paragraph holds most of a template's word pairs.
+"""Licence notices in texts: a trained classifier, confirmed against templates.
+
+Paragraphs end at blank lines, and punctuation is ignored, so wrapped notices
+and notices in code comments read like those on one line. A passage counts if
+it holds most of a template's word pairs close together, and if a logistic
+regression over hashed word n-grams assigns it to the template's licence family
+with a probability that reaches the threshold. The regression learns the
+families from shortened copies of their notices, and "none" from paragraphs of
+the corpus. The threshold is calibrated on corpus paragraphs kept aside.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,60 +19,156 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refundlens.llm.words import ngram_hashes, text_bytes, word_hashes
+from refundlens.llm.words import ngram_hashes, text_bytes, word_hashes, word_spans
 
 #: Notices by which each family is usually declared.
 TEMPLATES = {
     "MIT": (
         "Released under the MIT License.",
         "Licensed under the MIT License.",
+        "This project is licensed under the terms of the MIT License.",
+        "The MIT License (MIT)",
+        "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+        "Use of this source code is governed by an MIT-style license that can be found in the LICENSE file",
+    ),
+    "Apache": (
+        "Licensed under the Apache License, Version 2.0.",
+        "Licensed under the Apache License 2.0.",
+        "Released under the Apache 2.0 License.",
+        "This project is distributed under the Apache License 2.0.",
+        "SPDX-License-Identifier: Apache-2.0",
+        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License. "
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements",
     ),
-    "Apache": ("Licensed under the Apache License, Version 2.0.", "This project is distributed under the Apache License 2.0."),
     "GPL": (
         "This work is licensed under the GNU General Public License, version 3.",
+        "Licensed under the GNU General Public License v3.0",
+        "Released under the GNU General Public License",
+        "Licensed under the GNU GPL v3",
+        "Licensed under the GPLv3",
+        "Licensed under the GPL v2",
+        "SPDX-License-Identifier: GPL-3.0-or-later",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License "
+        "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "You should have received a copy of the GNU General Public License along with this program. If not, see",
     ),
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
         "Licensed under the BSD 3-Clause License.",
+        "Licensed under the BSD License.",
+        "Released under the BSD License.",
+        "SPDX-License-Identifier: BSD-3-Clause",
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file",
+    ),
+    "MPL": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Licensed under the Mozilla Public License 2.0",
+        "SPDX-License-Identifier: MPL-2.0",
+        "If a copy of the MPL was not distributed with this file, You can obtain one at",
     ),
-    "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
     "CC": (
         "Licensed under CC BY-NC 4.0.",
         "Licensed under CC BY 4.0.",
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "This work is licensed under the Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "Licensed under a Creative Commons Attribution-NonCommercial License",
+        "SPDX-License-Identifier: CC-BY-4.0",
     ),
 }
 FAMILIES = tuple(TEMPLATES)
 BITS = 16
 #: Documents (those with the smallest hashes) whose paragraphs stand for "no licence", and paragraphs of them, at most.
 FIT_DOCUMENTS, FIT_PARAGRAPHS = 1000, 4000
-#: Share of a template's word pairs that a paragraph must hold.
+#: Share of a template's word pairs that a passage of at most twice its words must hold.
 TEMPLATE_SHARE = 0.6
 
-
-def _pairs(data: np.ndarray) -> np.ndarray:
-    return np.unique(ngram_hashes(word_hashes(data), 2))
-
-
-def _features(data: np.ndarray) -> np.ndarray:
-    words = word_hashes(data)
-    grams = np.concatenate([words, ngram_hashes(words, 2), ngram_hashes(words, 3)])
-    return np.unique(grams >> np.uint64(64 - BITS)).astype(np.int64)
-
-
-def _bytes(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode(), np.uint8)
-
-
-_TEMPLATE_PAIRS = {family: [_pairs(_bytes(t)) for t in texts] for family, texts in TEMPLATES.items()}
-
-
-def paragraphs(data: np.ndarray) -> list[np.ndarray]:
-    """The lines of a text."""
-    return np.split(data, np.flatnonzero(data == 10) + 1) if len(data) else []
+_BYTES = np.arange(256)
+_LETTER = (((_BYTES | 32) >= 97) & ((_BYTES | 32) <= 122)) | ((_BYTES >= 48) & (_BYTES <= 57)) | (_BYTES >= 128)
+_PLAIN = np.where(_LETTER, _BYTES, 32).astype(np.uint8)
+_SPACE = (_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13))
+
+
+def paragraph_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed words of a text without punctuation, and the paragraph of each; blank lines part paragraphs."""
+    plain = _PLAIN[data]
+    visible = np.flatnonzero(~_SPACE[data])
+    lines = np.searchsorted(np.flatnonzero(data == 10), visible)
+    firsts = visible[1:][np.diff(lines) > 1]
+    return word_hashes(plain), np.searchsorted(firsts, word_spans(plain)[0], side="right")
+
+
+def _grams(words: np.ndarray, part: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of n words that stay within a paragraph, and where each starts."""
+    if len(words) < n:
+        return words[:0], np.zeros(0, np.int64)
+    starts = np.flatnonzero(part[: len(part) - n + 1] == part[n - 1 :])
+    return ngram_hashes(words, n)[starts], starts
+
+
+def _features(words: np.ndarray, part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct features of each paragraph, and the paragraph of each feature."""
+    found = [(part << BITS) | (words >> np.uint64(64 - BITS)).astype(np.int64)]
+    for n in (2, 3):
+        grams, starts = _grams(words, part, n)
+        found.append((part[starts] << BITS) | (grams >> np.uint64(64 - BITS)).astype(np.int64))
+    both = np.unique(np.concatenate(found))
+    return both & (2**BITS - 1), both >> BITS
+
+
+def _template_words(text: str) -> np.ndarray:
+    return paragraph_words(np.frombuffer(text.encode(), np.uint8))[0]
+
+
+_NOTICES = [(family, _template_words(text)) for family, texts in enumerate(TEMPLATES.values()) for text in texts]
+_PAIRS = [np.unique(ngram_hashes(words, 2)) for _, words in _NOTICES]
+_KNOWN = np.unique(np.concatenate(_PAIRS))
+_HOLDS = np.array([np.isin(_KNOWN, pairs) for pairs in _PAIRS])
+_SIZES = _HOLDS.sum(axis=1)
+#: Pairs that only one family's notices hold. "Licensed under the" alone names no family.
+_NAMING = np.sum([_HOLDS[[f == family for f, _ in _NOTICES]].any(axis=0) for family in range(len(FAMILIES))], axis=0) == 1
+
+
+def _densest(starts: np.ndarray, pairs: np.ndarray, width: int) -> tuple[int, int, int]:
+    """The most distinct pairs within `width` words, with the first and last start of that passage."""
+    inside, first, best = Counter(), 0, (0, 0, 0)
+    starts, pairs = starts.tolist(), pairs.tolist()
+    for start, pair in zip(starts, pairs, strict=True):
+        inside[pair] += 1
+        while start - starts[first] >= width:
+            inside[pairs[first]] -= 1
+            if not inside[pairs[first]]:
+                del inside[pairs[first]]
+            first += 1
+        if len(inside) > best[0]:
+            best = (len(inside), starts[first], start)
+    return best
+
+
+def template_passages(words: np.ndarray, part: np.ndarray) -> list[tuple[int, int, float, int, int]]:
+    """(paragraph, family, share, first word, end) of the best template match per paragraph and family."""
+    grams, starts = _grams(words, part, 2)
+    place = np.minimum(np.searchsorted(_KNOWN, grams), len(_KNOWN) - 1)
+    known = _KNOWN[place] == grams
+    place, starts = place[known], starts[known]
+    if not len(place):
+        return []
+    best = {}
+    numbers, firsts = np.unique(part[starts], return_index=True)
+    for number, ids, at in zip(numbers.tolist(), np.split(place, firsts[1:]), np.split(starts, firsts[1:]), strict=True):
+        held = _HOLDS[:, np.unique(ids)].sum(axis=1)
+        for t in np.flatnonzero(held >= TEMPLATE_SHARE * _SIZES).tolist():
+            family, notice = _NOTICES[t]
+            mine = _HOLDS[t, ids]
+            count, first, last = _densest(at[mine], ids[mine], 2 * len(notice))
+            share = count / int(_SIZES[t])
+            naming = _NAMING[ids[mine & (at >= first) & (at <= last)]].any()
+            if naming and share >= TEMPLATE_SHARE and (share, count) > best.get((number, family), ((0, 0),))[0]:
+                best[number, family] = ((share, count), first, last + 2)
+    return [(number, family, found[0][0], *found[1:]) for (number, family), found in sorted(best.items())]
 
 
 @dataclass(frozen=True)
@@ -79,23 +178,22 @@ class LicenceModel:
     weights: np.ndarray
     threshold: float
 
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
-        scores = self.weights[features].sum(axis=0) / np.sqrt(max(1, len(features))) + self.weights[-1]
-        scores = np.exp(scores - scores.max())
-        return scores / scores.sum()
+    def probabilities(self, words: np.ndarray, part: np.ndarray) -> np.ndarray:
+        """A row of probabilities for each paragraph up to the last one with words."""
+        ids, rows = _features(words, part)
+        sums = np.column_stack([np.bincount(rows, column) for column in self.weights[ids].T])
+        scores = sums / np.sqrt(np.maximum(1, np.bincount(rows)))[:, None] + self.weights[-1]
+        scores = np.exp(scores - scores.max(axis=1, keepdims=True))
+        return scores / scores.sum(axis=1, keepdims=True)
 
     def find(self, data: np.ndarray) -> list[dict]:
         """The licence notices of a whole text."""
+        words, part = paragraph_words(data)
         found = []
-        for number, part in enumerate(paragraphs(data)):
-            chances = self.probabilities(_features(part))
-            best = int(chances.argmax())
-            if best == len(FAMILIES) or chances[best] < self.threshold:
-                continue
-            pairs = _pairs(part)
-            share = max(np.isin(t, pairs).mean() for t in _TEMPLATE_PAIRS[FAMILIES[best]])
-            if share >= TEMPLATE_SHARE:
-                found.append({"paragraph": number, "family": FAMILIES[best], "probability": float(chances[best]), "template_share": float(share)})
+        for number, family, share, first, end in template_passages(words, part):
+            chances = self.probabilities(words[first:end], np.zeros(end - first, np.int64))[0]
+            if chances.argmax() == family and chances[family] >= self.threshold:
+                found.append({"paragraph": number, "family": FAMILIES[family], "probability": float(chances[family]), "template_share": share})
         return found
 
 
@@ -103,20 +201,22 @@ def fit_licences(docs: DataFrame, key: str = "doc_id", text: str = "text", fit_d
     """Trains the classifier. Corpus paragraphs that hold a template are not used as "no licence"."""
     rows = docs.select(F.xxhash64(F.col(key)).alias("h"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     sample = rows.orderBy("h", "text").limit(fit_documents).select("text").toArrow()["text"].combine_chunks()
-    known = [t for texts in _TEMPLATE_PAIRS.values() for t in texts]
     random = np.random.default_rng(0)
-    other = [p for data in text_bytes(sample) for p in paragraphs(data) if len(p)]
+    other = []
+    for data in text_bytes(sample):
+        words, part = paragraph_words(data)
+        noticed = {number for number, *_ in template_passages(words, part)}
+        numbers, firsts = np.unique(part, return_index=True)
+        other += [p for i, p in zip(numbers.tolist(), np.split(words, firsts[1:])) if i not in noticed]
     other = [other[i] for i in np.sort(random.permutation(len(other))[:FIT_PARAGRAPHS])]
-    other = [p for p in other if max(np.isin(t, _pairs(p)).mean() for t in known) < TEMPLATE_SHARE]
-    kept_aside, other = [_features(p) for p in other[::4]], [_features(p) for i, p in enumerate(other) if i % 4]
+    whole = lambda words: np.zeros(len(words), np.int64)
+    kept_aside, other = other[::4], [_features(p, whole(p))[0] for i, p in enumerate(other) if i % 4]
     features, target = list(other), [len(FAMILIES)] * len(other)
-    for family, texts in enumerate(TEMPLATES.values()):
-        for notice in texts:
-            words = notice.split()
-            for copy in range(30):
-                held = [w for w in words if not copy or random.random() > 0.15]
-                features.append(_features(_bytes(" ".join(held))))
-                target.append(family)
+    for family, words in _NOTICES:
+        for copy in range(30):
+            held = words[random.random(len(words)) > 0.15] if copy else words
+            features.append(_features(held, whole(held))[0])
+            target.append(family)
     n, classes = len(features), len(FAMILIES) + 1
     ids, rows_of = np.concatenate(features), np.repeat(np.arange(n), [len(f) for f in features])
     size = 1 / np.sqrt(np.maximum(1, np.array([len(f) for f in features])))[:, None]
@@ -132,14 +232,14 @@ def fit_licences(docs: DataFrame, key: str = "doc_id", text: str = "text", fit_d
         slopes += slope**2
         weights -= 0.3 * slope / np.sqrt(slopes)
     model = LicenceModel(weights.astype(np.float32), 0.5)
-    false = [float(model.probabilities(f)[:-1].max()) for f in kept_aside]
+    false = [float(model.probabilities(p, whole(p))[0, :-1].max()) for p in kept_aside]
     return LicenceModel(model.weights, min(0.9, max(0.5, float(np.quantile(false, 0.999)) if false else 0.5)))
 
 
 def licence_notices(docs: DataFrame, model: LicenceModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The key and `notices`: (paragraph, family, probability, template_share) for every row.
 
-    Paragraphs are lines, counted from 0. A null or empty text has none. Other
+    Paragraphs are parted by blank lines and counted from 0. A null or empty text has none. Other
     columns of docs are not read.
     """
     fields = pa.struct([("paragraph", pa.int64()), ("family", pa.string()), ("probability", pa.float64()), ("template_share", pa.float64())])

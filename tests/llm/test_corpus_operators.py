@@ -13,6 +13,7 @@ from refundlens.llm.chat import repaired_chats
 from refundlens.llm.encoding import Encoder
 from refundlens.llm.exact_duplicates import directory, drop_exact_duplicates, exact_duplicates
 from refundlens.llm.fingerprints import edited_fingerprints
+from refundlens.llm.licenses import fit_licences, licence_notices
 from refundlens.llm.mixing import mix_sources, mixture
 from refundlens.llm.near_duplicates import near_duplicates
 from refundlens.llm.personal_data import KINDS, personal_data, span_summary
@@ -116,6 +117,33 @@ def test_toxicity_learns_held_out_words(spark):
     assert fit_toxicity(table.limit(0), table.limit(0)).ids.size == 0
 
 
+def test_licence_notices_in_usual_wordings(spark):
+    # Made-up documents around the usual wordings of licence notices.
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    mit = "Permission is hereby granted, free of charge, to any person\nobtaining a copy of this software and associated documentation files"
+    notices = [
+        ("GPL", gpl),
+        ("GPL", "Licensed under the GNU General Public License v3.0"),
+        ("Apache", "Licensed under the Apache License 2.0"),
+        ("MIT", mit),
+        ("BSD", " * Redistribution and use in source and binary forms, with or\n * without modification, are permitted provided that"),
+        ("MPL", "This Source Code Form is subject to the terms of the Mozilla\nPublic License, v. 2.0."),
+        ("CC", "This work is licensed under a Creative Commons\nAttribution 4.0 International License."),
+    ]
+    pick = random.Random(4)
+    plain = lambda: " ".join(pick.choice(["the", "of", "under", "a", "license", "use"] + [f"w{i}" for i in range(60)]) for _ in range(40))
+    rows = [(i, f"{plain()}\n \n{notice}\n\n{plain()}") for i, (_, notice) in enumerate(notices)]
+    rows += [(100 + i, f"{plain()}\n{notice}\n{plain()}") for i, (_, notice) in enumerate(notices)]
+    rows += [(1000 + i, f"{plain()}\n\n{plain()}") for i in range(200)] + [(2000, None), (2001, ""), (2002, " \n\n ")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: [(n.paragraph, n.family) for n in r.notices] for r in licence_notices(docs, fit_licences(docs)).collect()}
+    expected = {i: [(1, family)] for i, (family, _) in enumerate(notices)} | {100 + i: [(0, family)] for i, (family, _) in enumerate(notices)}
+    assert found == {i: expected.get(i, []) for i, _ in rows}
+
+
 def test_encoding_equals_the_library():
     path = model_path()
     library, encoder = sentencepiece.SentencePieceProcessor(model_file=path), Encoder(read_vocabulary(path))
