@@ -32,9 +32,16 @@ def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    dropped = written(near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct())
-    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(docs.columns)
+    """Keeps the document with the smallest id of each group of near copies.
+
+    Rows that share an id but not their text are documents of their own.
+    """
+    digest = F.xxhash64("text")
+    name = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", digest.alias("digest")))
+    copies = near_duplicates(docs.select(name.alias("name"), "text"), "name").where(~F.col("kept"))
+    dropped = written(copies.select(F.col("name.doc_id").alias("dropped_id"), F.col("name.digest").alias("dropped_digest")).distinct())
+    same = (F.col("doc_id") == F.col("dropped_id")) & (digest == F.col("dropped_digest"))
+    return docs.join(dropped.hint("merge"), same, "left_anti")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

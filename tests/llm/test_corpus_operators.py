@@ -17,6 +17,7 @@ from refundlens.llm.licenses import fit_licences, licence_notices
 from refundlens.llm.mixing import mix_sources, mixture
 from refundlens.llm.near_duplicates import near_duplicates
 from refundlens.llm.personal_data import KINDS, personal_data, span_summary
+from refundlens.llm.pipeline import without_near_copies
 from refundlens.llm.toxicity import fit_toxicity, toxicity
 from refundlens.llm.vocabulary import model_path, read_vocabulary
 
@@ -56,6 +57,14 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert found == {i: (len(sets[i]), parent[i], parent[i] == i) for i in sets}
 
 
+def test_a_shared_id_does_not_drop_a_unique_text(spark):
+    # Made-up texts: the first two are near copies, the third only shares an id.
+    words = [f"w{i}" for i in range(100)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words, "more"])), (2, "a text of its own that nobody else wrote"), (None, " ".join([*words, "end"]))]
+    kept = without_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(r.text for r in kept) == sorted(t for i, t in rows if t != rows[1][1])
+
+
 def test_exact_duplicates(docs, texts):
     groups = {}
     for i, t in texts:
