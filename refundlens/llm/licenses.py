@@ -6,7 +6,7 @@ it holds most of a template's word pairs close together, and if a logistic
 regression over hashed word n-grams assigns it to the template's licence family
 with a probability that reaches the threshold. The regression learns the
 families from shortened copies of their notices, and "none" from paragraphs of
-the corpus. The threshold is calibrated on corpus paragraphs kept aside.
+the corpus. The threshold is calibrated on all corpus paragraphs without a template.
 """
 
 from __future__ import annotations
@@ -186,6 +186,14 @@ class LicenceModel:
         scores = np.exp(scores - scores.max(axis=1, keepdims=True))
         return scores / scores.sum(axis=1, keepdims=True)
 
+    def false_scores(self, data: np.ndarray) -> np.ndarray:
+        """The highest family probability of each paragraph that holds no template."""
+        words, part = paragraph_words(data)
+        if not len(words):
+            return np.zeros(0)
+        noticed = [number for number, *_ in template_passages(words, part)]
+        return self.probabilities(words, part)[np.setdiff1d(part, noticed), :-1].max(axis=1)
+
     def find(self, data: np.ndarray) -> list[dict]:
         """The licence notices of a whole text."""
         words, part = paragraph_words(data)
@@ -210,8 +218,7 @@ def fit_licences(docs: DataFrame, key: str = "doc_id", text: str = "text", fit_d
         other += [p for i, p in zip(numbers.tolist(), np.split(words, firsts[1:])) if i not in noticed]
     other = [other[i] for i in np.sort(random.permutation(len(other))[:FIT_PARAGRAPHS])]
     whole = lambda words: np.zeros(len(words), np.int64)
-    kept_aside, other = other[::4], [_features(p, whole(p))[0] for i, p in enumerate(other) if i % 4]
-    features, target = list(other), [len(FAMILIES)] * len(other)
+    features, target = [_features(p, whole(p))[0] for p in other], [len(FAMILIES)] * len(other)
     for family, words in _NOTICES:
         for copy in range(30):
             held = words[random.random(len(words)) > 0.15] if copy else words
@@ -232,8 +239,14 @@ def fit_licences(docs: DataFrame, key: str = "doc_id", text: str = "text", fit_d
         slopes += slope**2
         weights -= 0.3 * slope / np.sqrt(slopes)
     model = LicenceModel(weights.astype(np.float32), 0.5)
-    false = [float(model.probabilities(p, whole(p))[0, :-1].max()) for p in kept_aside]
-    return LicenceModel(model.weights, min(0.9, max(0.5, float(np.quantile(false, 0.999)) if false else 0.5)))
+
+    @F.arrow_udf("array<double>")
+    def scores_without_template(texts: pa.Array) -> pa.Array:
+        return pa.array([model.false_scores(data) for data in text_bytes(texts)], pa.list_(pa.float64()))
+
+    scores = rows.select(F.explode(scores_without_template("text")).alias("score"))
+    highest = scores.agg(F.percentile_approx("score", 0.999, 100_000)).first()[0]
+    return LicenceModel(model.weights, min(0.9, max(0.5, highest or 0.5)))
 
 
 def licence_notices(docs: DataFrame, model: LicenceModel, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -153,6 +153,18 @@ def test_licence_notices_in_usual_wordings(spark):
     assert found == {i: expected.get(i, []) for i, _ in rows}
 
 
+def test_licence_threshold_covers_all_paragraphs(spark):
+    # Made-up texts: a few outside the fitted sample sound like licences without being notices.
+    pick = random.Random(6)
+    rows = [" ".join(f"w{pick.randrange(60)}" for _ in range(20)) for _ in range(380)]
+    rows += [" ".join(pick.sample(["gnu", "general", "public", "gpl", "redistribute", "program", "w1", "w2"], 8)) for _ in range(20)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    model = fit_licences(docs, fit_documents=5)
+    scores = np.concatenate([model.false_scores(np.frombuffer(t.encode(), np.uint8)) for t in rows])
+    expected = np.quantile(scores, 0.999, method="inverted_cdf")
+    assert expected > 0.5 and model.threshold == pytest.approx(min(0.9, expected))
+
+
 def test_encoding_equals_the_library():
     path = model_path()
     library, encoder = sentencepiece.SentencePieceProcessor(model_file=path), Encoder(read_vocabulary(path))
