@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refundlens.llm.archives import read_archives, write_archives
 from refundlens.llm.chat import repaired_chats
 from refundlens.llm.encoding import SharedVocabulary, decode, with_token_ids
 from refundlens.llm.exact_duplicates import exact_duplicates
+from refundlens.llm.filter_audit import filter_audit
 from refundlens.llm.fingerprints import edited_fingerprints
 from refundlens.llm.licenses import fit_licences, licence_notices
 from refundlens.llm.mixing import mixture
 from refundlens.llm.near_duplicates import near_duplicates
 from refundlens.llm.personal_data import personal_data, span_summary
+from refundlens.llm.tables import new_path
 from refundlens.llm.token_counts import token_count
 from refundlens.llm.toxicity import ToxicityModel, fit_toxicity, toxicity
 from refundlens.llm.vocabulary import model_path, read_vocabulary
@@ -87,3 +90,24 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     vocabulary = read_vocabulary(model_path())
     encoded = with_token_ids(documents(spark, tables_dir).select("doc_id", "text"), vocabulary).drop("text")
     return encoded.withColumn("decoded", decode(F.col("token_ids"), SharedVocabulary(spark, vocabulary)))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each text filter removes at every step of every order, per source."""
+    return filter_audit(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes all pages to web archives, reads these back and describes each page's record."""
+    path = new_path(spark, "archives")
+    write_archives(spark.read.parquet(f"{tables_dir}/pages.parquet"), path, date="2025-01-01T00:00:00Z")
+    return read_archives(spark, path).select(
+        F.col("record_id").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+        "bundle",
+        "frame",
+        "offset",
+    )

@@ -9,15 +9,20 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refundlens.session import checkpoint_root
 
 
+def new_path(spark: SparkSession, kind: str) -> str:
+    """A folder name below the shared one that nothing uses yet."""
+    return f"{checkpoint_root(spark)}/{kind}/{uuid.uuid4().hex}"
+
+
 def written(df: DataFrame) -> DataFrame:
     """The same rows, written as Parquet to a new folder below the shared one and read back."""
-    path = f"{checkpoint_root(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    path = new_path(df.sparkSession, "tables")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
