@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from refundlens.llm.tables import free_name
 from refundlens.llm.vocabulary import USER_DEFINED, Vocabulary
 
-#: Characters of texts that are encoded at once; a longer text is a batch by itself.
+#: Characters of texts, and of their distinct words, that are indexed at once; a longer word is a batch by itself.
 BATCH_CHARS = 1 << 20
 #: State of a position: not reached, or reached without a piece that a next one could merge with.
 UNREACHED, ALONE = -2, -1
@@ -161,7 +161,17 @@ class Encoder:
         places = {word: i for i, word in enumerate(dict.fromkeys(chain.from_iterable(texts)))}
         if not places:
             return [np.zeros(0, np.int32) for _ in texts]
-        ids, begins = self.learn(list(places))
+        learned, waiting, chars = [], [], 0
+        for word in places:
+            waiting.append(word)
+            chars += len(word)
+            if chars > BATCH_CHARS:
+                learned.append(self.learn(waiting))
+                waiting, chars = [], 0
+        if waiting:
+            learned.append(self.learn(waiting))
+        ids = np.concatenate([ids for ids, _ in learned])
+        begins = np.cumsum(np.concatenate([[0], *[np.diff(b) for _, b in learned]]))
         words = np.fromiter(map(places.__getitem__, chain.from_iterable(texts)), np.int64)
         counts = np.diff(begins)[words]
         stops = np.cumsum(counts)

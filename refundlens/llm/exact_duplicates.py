@@ -4,9 +4,9 @@ Texts are keyed by a 64-bit hash. The directory of the index starts with one
 bucket; as long as a bucket holds more entries than allowed, the directory
 doubles and the bucket splits by one more leading bit of the hash. Every
 bucket is thus a key range that one task owns and writes as one page.
-Texts whose hashes collide stay apart: an entry stands for one text, compared
-byte by byte. Copies are combined before they are shuffled, so a text with
-very many copies costs each task one row.
+Within its bucket, texts of equal hash form a chain and are compared byte by
+byte: an entry stands for one text. Copies are combined before they are
+shuffled, so a text with very many copies costs each task one row.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refundlens.llm.tables import lower_ascii, written
+from refundlens.llm.tables import free_name, lower_ascii, written
 
 #: Entries (distinct texts) of a bucket at most.
-BUCKET_ENTRIES = 100_000
+BUCKET_ENTRIES = 1_000_000
 
 
 def leading_bits(value: Column, bits: int) -> Column:
@@ -54,22 +54,19 @@ def directory(hashes: DataFrame, most: int = BUCKET_ENTRIES) -> tuple[DataFrame,
 def build_index(docs: DataFrame, key: str, text: str, most: int = BUCKET_ENTRIES) -> DataFrame:
     """One entry per distinct text: bucket, hash, text_sha256, keep_id (largest key) and group_size.
 
-    The entries are written bucket by bucket, in the order of their hashes.
+    The directory places every text by its hash; copies are found within the
+    bucket. The entries are written bucket by bucket, in the order of their hashes.
     """
-    bodies = docs.select(F.col(key).alias("id"), lower_ascii(F.col(text)).alias("body"))
+    bodies = docs.select(F.col(key).alias("id"), lower_ascii(F.col(text)).alias("body")).withColumn("hash", F.xxhash64("body"))
+    slots, depth = directory(bodies, most)
     entries = written(
-        bodies.groupBy(F.xxhash64("body").alias("hash"), "body")
-        .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .select("hash", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size")
-    )
-    slots, depth = directory(entries, most)
-    return written(
-        entries.withColumn("slot", leading_bits(F.col("hash"), depth))
+        bodies.withColumn("slot", leading_bits(F.col("hash"), depth))
         .join(slots, "slot")
-        .drop("slot")
-        .repartition("bucket")
-        .sortWithinPartitions("bucket", "hash")
+        .groupBy("bucket", "hash", "body")
+        .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+        .select("bucket", "hash", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size")
     )
+    return written(entries.repartition("bucket").sortWithinPartitions("bucket", "hash"))
 
 
 def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", most: int = BUCKET_ENTRIES) -> DataFrame:
@@ -98,12 +95,13 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", m
 def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", most: int = BUCKET_ENTRIES) -> DataFrame:
     """The rows of docs with their columns, one for each distinct text: the one with the largest key.
 
-    Of rows that share key and text, one stays. The rows travel as the entries
-    of the index, so every text is shuffled once, after copies are combined.
+    Of rows that share key and text, one stays. The index names the survivors,
+    so a row's other columns are read only once it is known to stay.
     """
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), lower_ascii(F.col(text)).alias("body"))
-    rows = rows.withColumn("hash", F.xxhash64("body"))
-    slots, depth = directory(rows, most)
-    placed = rows.withColumn("slot", leading_bits(F.col("hash"), depth)).join(slots, "slot")
-    entries = placed.groupBy("bucket", "hash", "body").agg(F.max_by("row", F.struct(f"row.`{key}`")).alias("row"))
-    return entries.select("row.*")
+    kept_id, digest = free_name(docs, "keep_id"), free_name(docs, "digest")
+    chosen = build_index(docs, key, text, most).select(F.col("keep_id").alias(kept_id), F.col("text_sha256").alias(digest))
+    own_digest = F.sha2(lower_ascii(F.col(text)), 256)
+    kept = docs.join(chosen, F.col(f"`{key}`").eqNullSafe(F.col(kept_id)) & (own_digest == F.col(digest)), "left_semi")
+    if docs.groupBy(key).count().where("count > 1").isEmpty():
+        return kept
+    return kept.withColumn(digest, own_digest).dropDuplicates([key, digest]).drop(digest)

@@ -3,12 +3,14 @@
 The words of each source are summed, a target is derived from its weight, and
 the ratio of both is the rate at which its documents repeat: every document
 is taken floor(rate) times, and once more with a probability equal to the
-fraction, drawn from a seeded hash of the document so that reruns agree.
+fraction. These draws are spread evenly over a source's documents in the order
+of their size class and a seeded hash: reruns agree, and long and short
+documents each get their share, so the sum stays close to the target.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refundlens.llm.tables import free_name, written
@@ -17,6 +19,8 @@ from refundlens.session import checkpoint_root
 
 #: A source's words are repeated this many times at most.
 MOST_REPEATS = 3
+#: Documents of one source and size class are ranked in this many groups, by their hash.
+CELL_SHARES = 32
 
 
 def word_count(text: Column) -> Column:
@@ -77,25 +81,43 @@ def mixture(
     order. Returns one row per input row: the key, size (words), source_size,
     target (words the mix should take of the source), copies and taken
     (copies times size). Null sources are one source; a null or empty text
-    has size 0; rows with equal key are drawn alike. Other columns of docs are
-    not read. No rows give no rows.
+    has size 0; equal rows are drawn alike. of_source is the row's source. Other
+    columns of docs are not read. No rows give no rows.
     """
     rows = written(docs.select(F.col(key).alias("id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size")))
     sizes = written(rows.groupBy("source").agg(F.sum("size").alias("source_size")))
     targets = written(source_targets(sizes, cycling_weights(sizes) if weights is None else weights, most))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("id")), 11) / F.lit(float(1 << 53))
+    spot = F.xxhash64(F.lit(seed), F.col("id"))
+    cell = {"class": F.floor(8 * F.log2(F.col("size") + 1)), "share": F.pmod(spot, F.lit(CELL_SHARES))}
+    rows = rows.withColumn("spot", spot).withColumns(cell)
+    earlier = Window.partitionBy("source").orderBy("class", "share").rowsBetween(Window.unboundedPreceding, -1)
+    cells = rows.groupBy("source", *cell).agg(F.count(F.lit(1)).alias("n"))
+    start = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("source")), 11) / F.lit(float(1 << 53))
+    placed = cells.select("source", *cell, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    same_source = lambda other: F.col("source").eqNullSafe(F.col(other))
+    known = written(
+        placed.join(targets.withColumnRenamed("source", "of"), same_source("of"))
+        .select(F.col("source").alias("in"), *[F.col(c).alias(f"its_{c}") for c in cell], "before", "source_size", "target", rate.alias("rate"), start.alias("start"))
+    )
+    place = F.col("before") + F.rank().over(Window.partitionBy("source", *cell).orderBy("spot", "id"))
+    fraction = F.col("rate") - F.floor("rate")
+    extra = F.floor(F.col("start") + F.col("place") * fraction) - F.floor(F.col("start") + (F.col("place") - 1) * fraction)
     return (
-        rows.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-        .withColumn("copies", (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("long"))
-        .select(F.col("id").alias(key), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+        rows.join(known, same_source("in") & (F.col("class") == F.col("its_class")) & (F.col("share") == F.col("its_share")))
+        .withColumn("place", place)
+        .withColumn("copies", (F.floor("rate") + extra).cast("long"))
+        .select(F.col("id").alias(key), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies", F.col("source").alias("of_source"))
     )
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame | None = None, key: str = "doc_id", **options) -> DataFrame:
-    """The rows of docs with their columns, each as often as the mix takes it. Options as in `mixture`."""
-    copies = written(mixture(docs, weights, key, **options).select(F.col(key).alias("id"), "copies").distinct())
-    times = free_name(docs, "copies")
-    copies = copies.withColumnRenamed("copies", times).hint("merge")
-    rows = docs.join(copies, docs[key].eqNullSafe(copies["id"])).drop(copies["id"])
+def mix_sources(docs: DataFrame, weights: DataFrame | None = None, key: str = "doc_id", source: str = "source", **options) -> DataFrame:
+    """The rows of docs with their columns, each as often as the mix takes it. Options as in `mixture`.
+
+    Rows that share key and source are all taken as often as the most frequent of them.
+    """
+    id, of, times = (free_name(docs, stem) for stem in ("id", "of", "copies"))
+    drawn = mixture(docs, weights, key, source=source, **options).groupBy(F.col(key).alias(id), F.col("of_source").alias(of))
+    copies = written(drawn.agg(F.max("copies").alias(times)).where(F.col(times) > 0)).hint("merge")
+    rows = docs.join(copies, F.col(f"`{key}`").eqNullSafe(F.col(id)) & F.col(f"`{source}`").eqNullSafe(F.col(of))).drop(id, of)
     return rows.withColumn(times, F.explode(F.array_repeat(F.lit(0), F.col(times).cast("int")))).drop(times)

@@ -7,9 +7,10 @@ bitmaps differ. Pairs that pass the estimate are confirmed on their full
 shingle sets.
 
 A bucket's texts are first compared only with its smallest id. Texts left
-outside that text's component are then compared with the rest of the bucket,
-in blocks of bitmaps, so that thousands of near copies cost a comparison
-each and chains of copies still meet.
+outside that text's component are then compared, in blocks, with all others
+that were compared with the same text. A block's task confirms close sketches
+on the full sets and returns only links that join two components, so thousands
+of near copies cost a comparison each and chains of copies still meet.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ SAMPLES = BANDS * ROWS
 SKETCH_BITS = 1024
 #: The estimate's standard error is about 0.027 near 0.8; pairs this far below still get the full comparison.
 MARGIN = 0.12
-#: Bitmaps compared at once in a bucket's second pass.
-BLOCK_ROWS = 128
+#: Texts, and shingles of all its texts, in a block of the second pass; a longer text is a block's only excess.
+BLOCK_ROWS, BLOCK_SHINGLES = 256, 1 << 18
 
 _MULTIPLIERS = (mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SAMPLE_IDS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64) << np.uint64(20))
@@ -117,35 +118,60 @@ def _shingles(shingle_words: int):
     return shingles
 
 
-def _similar_in_blocks(most_bits: int):
-    """Pairs of different components whose sketches are close, from two blocks of a bucket.
+def _lists(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all lists in a row, and the number of the row that each value belongs to."""
+    lists = column.combine_chunks()
+    return lists.flatten().to_numpy(zero_copy_only=False).view(kind), np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+
+
+def _shared_shingles(left: pa.Table, right: pa.Table):
+    """A function that gives, for a row of the left block, its number of shingles shared with each row of the right block."""
+    values, rows = _lists(left.column("shingles"), np.int64)
+    others, other_rows = _lists(right.column("shingles"), np.int64)
+    common = np.intersect1d(values, others)
+    places = lambda found: np.minimum(np.searchsorted(common, found), max(0, len(common) - 1))
+    holds = np.zeros((len(common), right.num_rows), np.uint8)
+    at = places(others)
+    known = common[at] == others if len(common) else np.zeros(0, int)
+    holds[at[known], other_rows[known]] = 1
+    at, starts = places(values), np.searchsorted(rows, np.arange(left.num_rows + 1))
+    known = common[at] == values if len(common) else np.zeros(len(values), bool)
+
+    def shared(i: int) -> np.ndarray:
+        own = slice(starts[i], starts[i + 1])
+        return holds[at[own][known[own]]].sum(axis=0, dtype=np.int64)
+
+    return shared
 
-    A pair is listed once, in the first bucket that its texts share.
-    """
 
-    @F.arrow_udf("array<struct<i: int, j: int>>")
-    def similar(buckets: pa.Array, left: pa.Array, right: pa.Array) -> pa.Array:
-        def block(rows: pa.Scalar) -> tuple[np.ndarray, ...]:
-            values = rows.values
-            wide = [values.field(c).flatten().to_numpy(zero_copy_only=False).reshape(len(values), -1) for c in ("sketch", "bands")]
-            return (*(values.field(c).to_numpy(zero_copy_only=False) for c in ("component_hash", "place", "outside")), *wide)
+def _joining_links(percent: float, most_bits: int):
+    """Links between texts of two blocks that reach the similarity, at most one for every two components that they join."""
 
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        right = right.rename_columns([c.removeprefix("other_") for c in right.column_names])
         found = []
-        for bucket, a, b in zip(buckets.to_pylist(), left, right, strict=True):
-            (components, places, _, sketches, bands), (others, other_places, outside, other_sketches, other_bands) = block(a), block(b)
-            # bitwise_count takes the absolute value of signed numbers.
-            sketches, other_sketches = sketches.view(np.uint64), other_sketches.view(np.uint64)
-            differing = np.zeros((len(components), len(others)), np.int32)
-            for word in range(sketches.shape[1]):
-                differing += np.bitwise_count(sketches[:, word, None] ^ other_sketches[None, :, word])
-            once = ~outside[None, :] | (places[:, None] < other_places[None, :])
-            i, j = np.nonzero((differing <= most_bits) & (components[:, None] != others[None, :]) & once)
-            first = (bands[i] == other_bands[j]).argmax(axis=1)
-            pairs = np.column_stack([i, j])[bands[i, first] == bucket]
-            found.append([{"i": int(i), "j": int(j)} for i, j in pairs])
-        return pa.array(found, pa.list_(pa.struct([("i", pa.int32()), ("j", pa.int32())])))
-
-    return similar
+        if left.num_rows and right.num_rows:
+            sketches, others = (_lists(t.column("sketch"), np.uint64)[0].reshape(t.num_rows, -1) for t in (left, right))
+            sizes, other_sizes = (t.column("n_shingles").to_numpy() for t in (left, right))
+            components = np.concatenate([t.column("component_hash").to_numpy() for t in (left, right)])
+            # Two texts outside are compared in one of the two orders of their blocks only.
+            later = left.column("block")[0].as_py() > right.column("block")[0].as_py()
+            skipped = right.column("outside").to_numpy() & later
+            shared = _shared_shingles(left, right)
+            for i in range(left.num_rows):
+                others_of = components[left.num_rows :]
+                near = ~skipped & (others_of != components[i])
+                near &= np.bitwise_count(others ^ sketches[i]).sum(axis=1, dtype=np.int64) <= most_bits
+                if near.any():
+                    common = shared(i)
+                    near &= 100 * common >= percent * (sizes[i] + other_sizes - common)
+                    joined, first = np.unique(others_of[near], return_index=True)
+                    found += [(i, int(j)) for j in np.flatnonzero(near)[first]]
+                    components[np.isin(components, joined)] = components[i]
+        pairs = np.array(found, np.int64).reshape(-1, 2)
+        return pa.table({"x": left.column("id").take(pa.array(pairs[:, 0])), "y": right.column("id").take(pa.array(pairs[:, 1]))})
+
+    return compare
 
 
 def _confirmed(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int, most_bits: int) -> DataFrame:
@@ -197,7 +223,7 @@ def _compared(docs: DataFrame, key: str, text: str, shingle_words: int, percent:
     stars = shared.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
     links = _confirmed(stars, sketches, sets, percent, most_bits)
     joined = connected_components(links).select(F.col("component").alias("a"), F.col("node").alias("b"))
-    more = _confirmed(_unsettled(shared, joined, texts.select("id", "sketch", "bands"), most_bits), sketches, sets, percent, most_bits)
+    more = written(_unsettled(shared, joined, texts, sets, percent, most_bits))
     return described, sets_of_one, links, joined, more
 
 
@@ -249,38 +275,38 @@ def near_duplicates(
     )
 
 
-def _unsettled(shared: DataFrame, links: DataFrame, sketches: DataFrame, most_bits: int) -> DataFrame:
-    """Close pairs (a, b) of a bucket in which one text is outside the component of the bucket's smallest id.
-
-    The smallest id itself has been compared with the whole bucket before.
-    """
+def _unsettled(shared: DataFrame, links: DataFrame, texts: DataFrame, sets: DataFrame, percent: float, most_bits: int) -> DataFrame:
+    """Links (a, b) that the texts outside the component of their bucket's smallest id have with others compared with that id."""
     component_of = lambda end: links.select(F.col("b").alias(end), F.col("a").alias(f"{end}_component"))
     rows = written(
         shared.where("n > 2 and id != pivot")
+        .select("pivot", "id")
+        .distinct()
         .join(component_of("id"), "id", "left")
         .join(component_of("pivot"), "pivot", "left")
         .withColumn("component", F.coalesce("id_component", "id"))
         .withColumn("outside", F.col("component") != F.coalesce("pivot_component", "pivot"))
-        .select("bucket", "id", "n", "component", "outside")
+        .join(texts.select("id", "n_shingles", "sketch"), "id")
+        .select("pivot", "id", F.xxhash64("component").alias("component_hash"), "outside", "n_shingles", "sketch")
     )
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES))
     mixed = written(
-        rows.groupBy("bucket")
-        .agg(F.max("outside").alias("open"), F.min("component").alias("low"), F.max("component").alias("high"))
+        rows.groupBy("pivot")
+        .agg(F.max("outside").alias("open"), F.min("component_hash").alias("low"), F.max("component_hash").alias("high"), blocks.alias("blocks"))
         .where("open and low != high")
-        .select("bucket")
-    )
-    held = (
-        rows.join(mixed, "bucket", "left_semi")
-        .join(sketches, "id")
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK_ROWS)))
+        .select("pivot", "blocks")
     )
-    row = F.struct("id", F.xxhash64("component").alias("component_hash"), F.xxhash64("id").alias("place"), "outside", "sketch", "bands")
-    blocks = lambda table, name: table.groupBy("bucket", "block").agg(F.collect_list(row).alias(name)).drop("block")
-    held = written(held)
-    compared = blocks(held.where("outside"), "left_rows").join(blocks(held, "right_rows"), "bucket")
+    held = written(rows.join(mixed, "pivot").join(sets, "id").withColumn("block", F.pmod(F.xxhash64("id"), "blocks")))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    met = held.where("outside").withColumn("with", every_block)
+    # Columns that both sides share would be left out of one of them.
+    renamed = [F.col(c).alias(f"other_{c}") for c in held.columns]
+    others = held.select("*", every_block.alias("from")).select(*renamed, "from")
+    id_type = held.schema["id"].dataType.simpleString()
     return (
-        compared.withColumn("pair", F.explode(_similar_in_blocks(most_bits)("bucket", "left_rows", "right_rows")))
-        .select(F.expr("left_rows[pair.i].id").alias("x"), F.expr("right_rows[pair.j].id").alias("y"))
+        met.groupBy("pivot", "block", "with")
+        .cogroup(others.groupBy("other_pivot", "from", "other_block"))
+        .applyInArrow(_joining_links(percent, most_bits), f"x {id_type}, y {id_type}")
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         .distinct()
     )

@@ -14,7 +14,7 @@ from refundlens.llm.exact_duplicates import drop_exact_duplicates
 from refundlens.llm.mixing import mix_sources
 from refundlens.llm.near_duplicates import near_duplicates
 from refundlens.llm.queries import held_out
-from refundlens.llm.tables import written
+from refundlens.llm.tables import free_name, written
 from refundlens.llm.toxicity import TOXIC_SCORE, fit_toxicity
 from refundlens.llm.vocabulary import model_path, read_vocabulary
 
@@ -39,8 +39,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     digest = F.xxhash64("text")
     name = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", digest.alias("digest")))
     copies = near_duplicates(docs.select(name.alias("name"), "text"), "name").where(~F.col("kept"))
-    dropped = written(copies.select(F.col("name.doc_id").alias("dropped_id"), F.col("name.digest").alias("dropped_digest")).distinct())
-    same = (F.col("doc_id") == F.col("dropped_id")) & (digest == F.col("dropped_digest"))
+    id, same_text = free_name(docs, "dropped_id"), free_name(docs, "dropped_digest")
+    dropped = written(copies.select(F.col("name.doc_id").alias(id), F.col("name.digest").alias(same_text)).distinct())
+    same = (F.col("doc_id") == F.col(id)) & (digest == F.col(same_text))
     return docs.join(dropped.hint("merge"), same, "left_anti")
 
 

@@ -15,7 +15,7 @@ from refundlens.llm.licenses import fit_licences, licence_notices
 from refundlens.llm.mixing import mixture
 from refundlens.llm.near_duplicates import near_duplicates
 from refundlens.llm.personal_data import personal_data, span_summary
-from refundlens.llm.tables import new_path
+from refundlens.llm.tables import new_path, written
 from refundlens.llm.token_counts import token_count
 from refundlens.llm.toxicity import ToxicityModel, fit_toxicity, toxicity
 from refundlens.llm.vocabulary import model_path, read_vocabulary
@@ -88,7 +88,7 @@ def formatted_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's piece ids and the text that they decode to."""
     vocabulary = read_vocabulary(model_path())
-    encoded = with_token_ids(documents(spark, tables_dir).select("doc_id", "text"), vocabulary).drop("text")
+    encoded = written(with_token_ids(documents(spark, tables_dir).select("doc_id", "text"), vocabulary).drop("text"))
     return encoded.withColumn("decoded", decode(F.col("token_ids"), SharedVocabulary(spark, vocabulary)))
 
 
