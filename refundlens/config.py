@@ -56,6 +56,12 @@ EXPORT_HEADER = (
 # Text that a CSV export uses for a missing value.
 MISSING_TOKENS = ("NaN", "NA", "N/A", "NULL", "None", "nan", "")
 
+# Text that stands for a missing value in raw order files from spreadsheets and data frames.
+RAW_MISSING_WORDS = (
+    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null", "",
+)
+
 
 @dataclass(frozen=True)
 class RiskConfig:

@@ -42,11 +42,10 @@ def canonical_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def customer_reason_rollup(orders: DataFrame) -> DataFrame:
-    """One row per customer with every raw ingredient of the four signals."""
-    o = canonical_orders(orders)
+def reason_cells(orders: DataFrame, *keys: str) -> DataFrame:
+    """Orders, refunds, money and dates per customer, canonical reason and the given keys."""
     refund = F.col("Refund_Requested")
-    by_reason = o.groupBy("Customer_ID", "Reason").agg(
+    return orders.groupBy(*keys, "Customer_ID", "Reason").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(refund).alias("k"),
         money_sum("Refund_Amount").alias("amount"),
@@ -54,8 +53,19 @@ def customer_reason_rollup(orders: DataFrame) -> DataFrame:
         F.max(F.when(refund, F.col("Order_Day"))).alias("last_refund"),
         F.max("Order_Day").alias("last_order"),
     )
+
+
+def combined_reasons(by_reason: DataFrame, *keys: str) -> DataFrame:
+    """The raw ingredients of the four signals per customer and the given keys, from cells of `reason_cells`.
+
+    With keys, several cells of one reason may count towards the same key.
+    """
+    if keys:
+        by_reason = by_reason.groupBy(*keys, "Customer_ID", "Reason").agg(
+            *[F.sum(c).alias(c) for c in ("n", "k", "amount")], F.min("first_refund").alias("first_refund"), *[F.max(c).alias(c) for c in ("last_refund", "last_order")]
+        )
     has_reason = F.col("Reason").isNotNull()
-    return by_reason.groupBy("Customer_ID").agg(
+    return by_reason.groupBy(*keys, "Customer_ID").agg(
         F.sum("n").alias("Total_Orders"),
         F.sum("k").alias("Total_Refunds"),
         F.sum("amount").cast(MONEY).alias("Total_Refund_Amount"),
@@ -68,6 +78,11 @@ def customer_reason_rollup(orders: DataFrame) -> DataFrame:
     )
 
 
+def customer_reason_rollup(orders: DataFrame) -> DataFrame:
+    """One row per customer with every raw ingredient of the four signals."""
+    return combined_reasons(reason_cells(canonical_orders(orders)))
+
+
 def repetition_rate():
     """Refunds of the commonest non-null reason / all refunds * 100, 2 dp; 0 if none."""
     top = F.coalesce(F.col("top_reason_refunds"), F.lit(0))

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refundlens.config import DEFAULT_RISK, RiskConfig
+from refundlens.operators import review
 from refundlens.operators.cleaning import clean_orders, passing_orders, quarantined_orders
-from refundlens.operators.profiling import null_counts
+from refundlens.operators.profiling import null_counts, table_profile
+from refundlens.operators.ranking import top_k_ranked
 from refundlens.operators.scoring import SUSPECT_COLUMNS, customer_risk_table, flagged_rollup, fraud_suspects
 from refundlens.plans import outputs
 from refundlens.plans.sql_reports import (
@@ -21,7 +23,8 @@ from refundlens.plans.sql_reports import (
     report_repeated_reasons,
     report_top_suspects,
 )
-from refundlens.sources.csv_io import read_orders_csv, read_suspects_csv, write_orders_csv, write_suspects_csv
+from refundlens.session import written
+from refundlens.sources.csv_io import read_orders_csv, read_raw_orders_csv, read_suspects_csv, write_orders_csv, write_suspects_csv
 from refundlens.sources.exports import accepted_orders, classify_lines, line_report, rejected_lines
 
 def _by_score():
@@ -41,10 +44,48 @@ def run_fraud_suspects_report(spark: SparkSession, orders: DataFrame, path: str,
     return read_suspects_csv(spark, path).orderBy(*_by_score())
 
 
-def run_customer_risk_table(spark: SparkSession, orders: DataFrame, path: str, config: RiskConfig = DEFAULT_RISK) -> DataFrame:
-    """Writes the customer risk table that the review queue reads."""
-    outputs.write_table(customer_risk_table(orders, config), path)
-    return spark.read.parquet(path).orderBy(*_by_score())
+def publish_risk_table(spark: SparkSession, orders: DataFrame, root: str, config: RiskConfig = DEFAULT_RISK) -> str:
+    """Writes the customer risk table as a new version below root and returns the version's id."""
+    run_id = outputs.new_run_id()
+    outputs.write_table(customer_risk_table(orders, config), outputs.version_path(root, run_id, "customer_risk_table"))
+    outputs.commit(spark, root, run_id)
+    return run_id
+
+
+def run_customer_risk_table(spark: SparkSession, orders: DataFrame, root: str, config: RiskConfig = DEFAULT_RISK) -> DataFrame:
+    """Publishes the customer risk table that the review page reads, and reads this version back."""
+    run_id = publish_risk_table(spark, orders, root, config)
+    return outputs.read_run(spark, root, run_id, "customer_risk_table").orderBy(*_by_score())
+
+
+def run_review_page(spark: SparkSession, root: str, page: str, k: int = 20, cities=None, tiers=None, start=None, end=None) -> DataFrame:
+    """One reviewer selection from the newest published risk table below root, without scoring again.
+
+    The version is looked up once, so a refresh that finishes meanwhile
+    changes none of the outputs. Below `page` it writes the filtered list, its
+    headline figures, the filter choices over all suspects and the
+    explanations of the listed customers; it returns the first k of the list.
+    """
+    run_id = outputs.latest_run(spark, root)
+    if run_id is None:
+        raise FileNotFoundError(f"no risk table is published below {root}")
+    risk = outputs.read_run(spark, root, run_id, "customer_risk_table")
+    outputs.write_table(review.review_queue(risk, cities, tiers, start, end), f"{page}/queue")
+    queue = spark.read.parquet(f"{page}/queue")
+    outputs.write_table(review.suspect_kpis(queue), f"{page}/kpis")
+    outputs.write_table(review.review_filter_options(risk), f"{page}/filter_options")
+    outputs.write_table(review.explain_flags(review.filter_suspects(risk, cities, tiers, start, end)), f"{page}/explanations")
+    top = top_k_ranked(queue, _by_score(), k)
+    return top.select("rank", "Customer_ID", "Fraud_Risk_Score", "Risk_Tier", "City")
+
+
+def run_clean_raw_orders(spark: SparkSession, path: str, root: str) -> DataFrame:
+    """Cleans raw order CSV files into the order table, after a report of what was read."""
+    raw = written(read_raw_orders_csv(spark, path))
+    types = spark.createDataFrame([(f.name, f.dataType.simpleString()) for f in raw.schema.fields], "column string, type string")
+    outputs.write_table(types, f"{root}/column_types")
+    outputs.write_table(table_profile(raw), f"{root}/row_counts")
+    return run_clean_orders(spark, raw, root)
 
 
 def load_orders_table(spark: SparkSession, orders: DataFrame, table: str, path: str | None = None, jdbc_url: str | None = None, jdbc_properties: dict | None = None) -> DataFrame:
@@ -143,10 +184,13 @@ __all__ = [
     "SUSPECT_COLUMNS",
     "daily_risk_refresh",
     "load_orders_table",
+    "publish_risk_table",
     "run_clean_orders",
+    "run_clean_raw_orders",
     "run_customer_risk_table",
     "run_export_orders_csv",
     "run_fraud_suspects_report",
     "run_ingest_order_exports",
+    "run_review_page",
     "run_validate_orders",
 ]

@@ -53,6 +53,11 @@ def latest_run(spark: SparkSession, root: str) -> str | None:
     return names[-1] if names else None
 
 
+def read_run(spark: SparkSession, root: str, run_id: str, name: str) -> DataFrame:
+    """Output `name` of one committed run: later runs do not change what it holds."""
+    return spark.read.parquet(version_path(root, run_id, name))
+
+
 def read_published(spark: SparkSession, root: str, name: str, fmt: str = "parquet", **options) -> DataFrame:
     """Reads output `name` of the newest committed run below root."""
     run_id = latest_run(spark, root)

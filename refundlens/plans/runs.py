@@ -9,9 +9,24 @@ output location is given.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from refundlens.operators import cleaning, cohorts, customers, profiling, requests, review, reviews, scoring, signals, trends
+from refundlens.operators import (
+    cleaning,
+    cohorts,
+    collusion,
+    customers,
+    profiling,
+    requests,
+    review,
+    reviews,
+    scoring,
+    signals,
+    trends,
+    watchlist,
+)
 from refundlens.plans import jobs, outputs, sql_reports
 from refundlens.sources import tables
 
@@ -33,7 +48,17 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _root(spark: SparkSession, job: str, output_root: str | None) -> str:
-    return output_root or outputs.default_output_root(spark, job)
+    """The given folder, or a new one for this run, so that a later run leaves its results readable."""
+    return output_root or f"{outputs.default_output_root(spark, job)}/{outputs.new_run_id()}"
+
+
+def _published(spark: SparkSession, tables_dir: str, output_root: str | None) -> str:
+    """The folder where all versions of one order table's risk table are published."""
+    return output_root or outputs.default_output_root(spark, f"published/{_folder_key(tables_dir)}")
+
+
+def _folder_key(tables_dir: str) -> str:
+    return hashlib.sha1(tables_dir.encode("utf-8")).hexdigest()[:12]
 
 
 # Scoring and review
@@ -41,7 +66,7 @@ def _root(spark: SparkSession, job: str, output_root: str | None) -> str:
 
 def customer_risk_table(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Scores flagged customers 0-100, tiers them, adds last order date and city, and writes the table the review queue reads."""
-    return jobs.run_customer_risk_table(spark, _orders(spark, tables_dir), _root(spark, "customer_risk_table", output_root))
+    return jobs.run_customer_risk_table(spark, _orders(spark, tables_dir), _published(spark, tables_dir, output_root))
 
 
 def risk_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,6 +89,16 @@ def explain_flags(spark: SparkSession, tables_dir: str, customer_id: str | None
     return review.explain_flags(risk_table(spark, tables_dir), customer_id)
 
 
+def review_page(
+    spark: SparkSession, tables_dir: str, k: int = 20, cities=None, tiers=None, start=None, end=None, published: str | None = None, output_root: str | None = None
+) -> DataFrame:
+    """The first k suspects of a reviewer's selection, served from the published risk table with all parts of the page."""
+    root = _published(spark, tables_dir, published)
+    if outputs.latest_run(spark, root) is None:
+        jobs.publish_risk_table(spark, _orders(spark, tables_dir), root)
+    return jobs.run_review_page(spark, root, _root(spark, "review_page", output_root), k, cities, tiers, start, end)
+
+
 def suspect_kpis(spark: SparkSession, tables_dir: str, cities=None, tiers=None, start=None, end=None) -> DataFrame:
     """Headline figures of a review-queue selection: accounts, exposure, mean score, High count."""
     return review.suspect_kpis(review_queue(spark, tables_dir, cities, tiers, start, end))
@@ -257,12 +292,12 @@ def load_orders_table(spark: SparkSession, tables_dir: str, table: str = "refund
 def export_orders_csv(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Writes cleaned orders as a CSV hand-off folder and reads it back."""
     clean = cleaning.clean_orders(_orders(spark, tables_dir))
-    return jobs.run_export_orders_csv(spark, clean, path or outputs.default_output_root(spark, "orders_csv"))
+    return jobs.run_export_orders_csv(spark, clean, _root(spark, "orders_csv", path))
 
 
 def daily_risk_refresh(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Rebuilds cleaned orders, risk table, suspects CSV and SQL reports, published all or nothing."""
-    return jobs.daily_risk_refresh(spark, _orders(spark, tables_dir), _root(spark, "daily_risk_refresh", output_root))
+    return jobs.daily_risk_refresh(spark, _orders(spark, tables_dir), _published(spark, tables_dir, output_root))
 
 
 # Trends
@@ -442,10 +477,7 @@ def near_duplicate_complaints(spark: SparkSession, tables_dir: str, threshold: f
 
 
 def _model_path(spark: SparkSession, tables_dir: str, model_path: str | None) -> str:
-    import hashlib
-
-    key = hashlib.sha1(tables_dir.encode("utf-8")).hexdigest()[:12]
-    return model_path or outputs.default_output_root(spark, f"abuse_model/{key}")
+    return model_path or outputs.default_output_root(spark, f"abuse_model/{_folder_key(tables_dir)}")
 
 
 def abuse_model_training(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
@@ -486,3 +518,31 @@ def refund_reason_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeat_offender_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers per month of first refund and how many of them are flagged in each later month."""
     return cohorts.repeat_offender_cohorts(_orders(spark, tables_dir))
+
+
+# Collusion, watch list over time and review planning
+
+
+def collusion_rings(spark: SparkSession, tables_dir: str, min_refunds: int = 2) -> DataFrame:
+    """Groups of flagged customers and restaurants connected by repeated refunds."""
+    return collusion.collusion_rings(_orders(spark, tables_dir), min_refunds)
+
+
+def flagged_restaurant_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restaurants with more than half of their refunds from flagged customers."""
+    return collusion.flagged_restaurant_concentration(_orders(spark, tables_dir))
+
+
+def monthly_watchlist_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who entered or left the list of flagged customers each month, and whose tier changed."""
+    return watchlist.monthly_watchlist_changes(_orders(spark, tables_dir))
+
+
+def risk_score_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each month's risk groups did in the next month and how analysts decided later."""
+    return watchlist.risk_score_backtest(_orders(spark, tables_dir), _reviews(spark, tables_dir))
+
+
+def review_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagged customers whom nobody reviews now and who had refunds since their last decision."""
+    return watchlist.review_candidates(_orders(spark, tables_dir), _reviews(spark, tables_dir), risk_table(spark, tables_dir))

@@ -10,8 +10,9 @@ visible to the executors and is lost with that machine.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -54,6 +55,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
+def written(df: DataFrame) -> DataFrame:
+    """The same rows, written as Parquet to a new folder below the shared one and read back.
+
+    This cuts the lineage, so a lost executor costs a re-read, and tells Spark
+    the table's size, so it broadcasts the table only where that is safe.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A path for job outputs and state that later applications find again.
 

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType
 
+from refundlens.session import written
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -95,51 +97,59 @@ def read_suspects_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, SUSPECTS_DDL)
 
 
-def read_raw_orders_csv(spark: SparkSession, path: str, columns=None) -> DataFrame:
-    """Reads a raw order CSV export: header row, any column order, missing-value words.
+def _file_headers(spark: SparkSession, path: str) -> DataFrame:
+    """(of_file, header): the column names in the first line of every file."""
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("of_file"), F.col("_metadata.file_block_start").alias("start"))
+    first = lines.where("start = 0").withColumn("place", F.monotonically_increasing_id()).groupBy("of_file").agg(F.min_by("value", "place").alias("line"))
+    names = F.split(F.regexp_replace("line", r"^\x{FEFF}|\r$", ""), ",")
+    return written(first.select("of_file", F.transform(names, lambda n: F.regexp_replace(n, '^"|"$', "")).alias("header")))
+
 
-    Every field is read as text, the words NaN, NA, N/A, NULL, None, nan and
-    empty fields become null, and known columns are cast by name: numbers
-    through double (so 36.0 gives 36 for whole-number columns), booleans from
-    True/False, the day-first date kept as text. Unknown columns pass through
-    as text; known columns missing from the file come back as nulls.
+def read_raw_orders_csv(spark: SparkSession, path: str, columns=None) -> DataFrame:
+    """Reads raw order CSV exports: a header in each file, any column order, missing-value words.
+
+    Spark applies one column order to all files, so the fields are read by
+    position and named by their own file's header. Every field is read as
+    text, missing-value words and empty fields become null, and known columns
+    are cast by name: numbers through double (so 36.0 gives 36 for whole-number
+    columns), booleans from True/False, the day-first date kept as text.
+    Unknown columns pass through as text; a known column that a file lacks is
+    null in its rows. Line breaks may stand inside quotes, so a file is read
+    by one task.
     """
-    from refundlens.config import MISSING_TOKENS
+    from refundlens.config import RAW_MISSING_WORDS
     from refundlens.sources.tables import FOOD_ORDER_COLUMNS
 
     columns = FOOD_ORDER_COLUMNS if columns is None else columns
+    headers = _file_headers(spark, path)
+    width = headers.agg(F.max(F.size("header"))).first()[0] or 1
+    found = {r.name for r in headers.select(F.explode("header").alias("name")).distinct().collect()}  # column names
+    fields = [f"_field{i}" for i in range(width)]
     raw = (
-        spark.read.option("header", "true")
-        .option("quote", '"')
-        .option("escape", '"')
+        spark.read.options(**CSV_OPTIONS | {"header": "false"})
         .option("multiLine", "true")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("inferSchema", "false")
+        .schema(", ".join(f"{f} string" for f in fields))
         .csv(path)
+        .select(F.array(*fields).alias("fields"), F.col("_metadata.file_path").alias("file"))
+        .join(headers, F.col("file") == F.col("of_file"))
     )
-    present = set(raw.columns)
+    position = lambda name: F.array_position("header", F.lit(name)).cast("int")
+    clean = lambda f: F.regexp_replace(f, r"^\x{FEFF}", "")
+    is_header = F.transform(F.slice("fields", 1, F.size("header")), clean) == F.col("header")
 
     def cleaned(name):
-        c = F.col(f"`{name}`")
-        return F.when(~c.isin(list(MISSING_TOKENS)), c)
-
-    known = []
-    for name, typ in columns:
-        if name not in present:
-            known.append(F.lit(None).cast(typ).alias(name))
-            continue
+        value = F.when(position(name) > 0, F.get("fields", position(name) - 1))
+        return F.when(~value.isin(list(RAW_MISSING_WORDS)), value)
+
+    def typed(name, typ):
         c = cleaned(name)
         if typ in ("bigint", "int"):
             d = c.try_cast("double")
-            c = F.when(d == F.floor(d), d.cast(typ))
-        elif typ == "double":
-            c = c.try_cast("double")
-        elif typ == "boolean":
-            c = F.when(F.lower(c) == "true", F.lit(True)).when(F.lower(c) == "false", F.lit(False))
-        elif typ != "string":
-            c = c.try_cast(typ)
-        known.append(c.alias(name))
-    names = {n for n, _ in columns}
-    extra = [cleaned(c).alias(c) for c in raw.columns if c not in names]
-    return raw.select(*known, *extra)
+            return F.when(d == F.floor(d), d.cast(typ))
+        if typ == "boolean":
+            return F.when(F.lower(c) == "true", F.lit(True)).when(F.lower(c) == "false", F.lit(False))
+        return c if typ == "string" else c.try_cast(typ)
+
+    extra = sorted(found - {n for n, _ in columns})
+    rows = raw.where(~F.coalesce(is_header, F.lit(False)))
+    return rows.select(*[typed(n, t).alias(n) for n, t in columns], *[cleaned(c).alias(c) for c in extra])

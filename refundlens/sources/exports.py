@@ -38,6 +38,14 @@ _FIELD = f'(?:{_QUOTED}|[^",]*+)'
 _LINE = f"^{_FIELD}(?:,{_FIELD})*+$"
 
 
+# A decimal number, blanks around it allowed; unlike a cast, this rejects suffixes such as 30d.
+_NUMBER = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
+
+
+def _number(c):
+    return F.when(c.rlike(_NUMBER), c.try_cast("double"))
+
+
 def _missing(c):
     return F.when(~c.isin(list(MISSING_TOKENS)), c)
 
@@ -59,10 +67,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     f = [_missing(F.col(f"_p.f{i}")) for i in range(len(EXPORT_FIELDS))]
     raw = dict(zip(EXPORT_FIELDS, f))
     date = parse_dayfirst(raw["Order_Date"])
-    age_d = raw["Delivery_person_Age"].try_cast("double")
-    md_d = raw["multiple_deliveries"].try_cast("double")
-    value_d = raw["Order_Value"].try_cast("double")
-    time_d = raw["Time_taken_min"].try_cast("double")
+    age_d = _number(raw["Delivery_person_Age"])
+    md_d = _number(raw["multiple_deliveries"])
+    value_d = _number(raw["Order_Value"])
+    time_d = _number(raw["Time_taken_min"])
 
     def not_whole(d, r):
         return r.isNotNull() & (d.isNull() | (d != F.floor(d)))
@@ -70,6 +78,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(~F.col("_well_formed"), "malformed_quoting")
         .when(F.col("_n_fields") != len(EXPORT_FIELDS), "field_count")
+        .when(F.coalesce(F.trim(raw["ID"]), F.lit("")) == "", "id")
         .when(date.isNull(), "date")
         .when(raw["Order_Value"].isNotNull() & value_d.isNull(), "order_value")
         .when(not_whole(age_d, raw["Delivery_person_Age"]), "age")
@@ -95,9 +104,21 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def accepted_records(classified: DataFrame) -> DataFrame:
+    """Accepted records with the file and line that they come from."""
+    return classified.where(F.col("kind") == "accepted").select(*[n for n, _ in ACCEPTED_COLUMNS], "file_name", "line_no")
+
+
+def latest_records(records: DataFrame) -> DataFrame:
+    """One order per ID: of differing records the last by file name, then line number."""
+    columns = [n for n, _ in ACCEPTED_COLUMNS]
+    last = F.max_by(F.struct(*columns), F.struct("file_name", "line_no")).alias("last")
+    return records.groupBy(F.col("ID").alias("_id")).agg(last).select("last.*")
+
+
 def accepted_orders(classified: DataFrame) -> DataFrame:
-    """One row per distinct accepted record."""
-    return classified.where(F.col("kind") == "accepted").select(*[n for n, _ in ACCEPTED_COLUMNS]).distinct()
+    """One row per accepted order ID, from its last record."""
+    return latest_records(accepted_records(classified))
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def read_stream(spark: SparkSession, path: str, ddl: str, max_files_per_trigger:
 
 # Bumped whenever a job's state or output layout changes, so a new version
 # starts from fresh state instead of resuming an incompatible checkpoint.
-STATE_VERSION = "2"
+STATE_VERSION = "3"
 
 
 def default_stream_root(spark: SparkSession, job: str, source: str) -> str:

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refundlens.functions.expressions import MONEY, percent, round_even
-from refundlens.sources.exports import ACCEPTED_COLUMNS, accepted_orders, classify_lines, line_report, rejected_lines
+from refundlens.session import written
+from refundlens.sources.exports import ACCEPTED_COLUMNS, accepted_records, classify_lines, latest_records, line_report, rejected_lines
 from refundlens.sources.tables import EXPORT_LINE_COLUMNS, FOOD_ORDER_COLUMNS, ddl
 from refundlens.streaming.common import (
+    BATCH,
     default_stream_root,
     latest_per_key,
     read_batches,
@@ -68,29 +70,39 @@ def current_customer_stats(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def incremental_export_ingest(spark: SparkSession, source: str, output_root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parses export files as they land, each file once, into an orders table.
+RECORDS_DDL = f"{ddl(ACCEPTED_COLUMNS)}, file_name string, line_no bigint"
+
 
-    Each micro-batch parses its new lines exactly as the batch ingestion does,
-    writes accepted records and rejected lines to its own partitions and a
-    per-file line report. The orders table is the distinct accepted records
-    across all batches, so records repeated in later files, or a file
-    processed again, add nothing.
+def incremental_export_ingest(spark: SparkSession, source: str, output_root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parses export files as they land, each line once, into an orders table.
+
+    Each micro-batch parses its new lines exactly as the batch ingestion does
+    and writes accepted records, rejected lines and a per-file report to its
+    own partitions. The report is the ledger of processed files: lines of a
+    file that is in it already are looked up and skipped, so a file delivered
+    again changes no output, and one that arrives in parts is still completed.
+    The orders table holds the last record of each order ID.
     """
     root = output_root or default_stream_root(spark, "incremental_export_ingest", source)
     lines = read_stream(spark, source, ddl(EXPORT_LINE_COLUMNS), max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(batch.dropDuplicates(["file_name", "line_no"])).persist()
-        write_batch_partition(accepted_orders(classified), f"{root}/accepted", batch_id)
+        fresh = batch.dropDuplicates(["file_name", "line_no"])
+        ledger = read_batches(spark, f"{root}/file_report", "file_name string").where(F.col(BATCH) != batch_id)
+        seen = fresh.join(ledger.select("file_name").distinct(), "file_name", "left_semi").select("file_name").distinct()
+        if not seen.isEmpty():
+            done = read_batches(spark, f"{root}/lines", "file_name string, line_no bigint").where(F.col(BATCH) != batch_id)
+            fresh = fresh.join(done.join(seen, "file_name", "left_semi").select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+        classified = written(classify_lines(fresh))
+        write_batch_partition(accepted_records(classified), f"{root}/accepted", batch_id)
         write_batch_partition(rejected_lines(classified), f"{root}/quarantine", batch_id)
+        write_batch_partition(classified.select("file_name", "line_no"), f"{root}/lines", batch_id)
         write_batch_partition(line_report(classified), f"{root}/file_report", batch_id)
-        classified.unpersist()
 
     run_available(lines.writeStream.foreachBatch(process), f"{root}/_checkpoint")
     return ingested_orders(spark, root)
 
 
 def ingested_orders(spark: SparkSession, root: str) -> DataFrame:
-    cols = [n for n, _ in ACCEPTED_COLUMNS]
-    return read_batches(spark, f"{root}/accepted", ddl(ACCEPTED_COLUMNS)).select(*cols).distinct()
+    """One row per accepted order ID over all files processed so far."""
+    return latest_records(read_batches(spark, f"{root}/accepted", RECORDS_DDL))
