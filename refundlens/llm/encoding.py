@@ -23,6 +23,8 @@ from refundlens.llm.vocabulary import USER_DEFINED, Vocabulary
 
 #: Characters of texts, and of their distinct words, that are indexed at once; a longer word is a batch by itself.
 BATCH_CHARS = 1 << 20
+#: Words whose ids a worker keeps; beyond these it starts anew with the next batch.
+KNOWN_WORDS = 400_000
 #: State of a position: not reached, or reached without a piece that a next one could merge with.
 UNREACHED, ALONE = -2, -1
 
@@ -43,6 +45,19 @@ class Encoder:
         lengths = np.array([len(p) for p in vocabulary.pieces])
         self.gains = np.append(np.where(bonus, lengths * highest - 0.1, vocabulary.scores), lowest - 10)
         self.pairs, self.verdicts = np.zeros(0, np.int64), np.zeros(0, bool)
+        self.forget()
+
+    def forget(self) -> None:
+        """Starts without known words: `begins` tells where the ids of each one begin in `ids`."""
+        self.known, self.ids, self.begins = {}, np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def remember(self, words: list[str]) -> None:
+        """Encodes new words and keeps their ids for later texts."""
+        if words:
+            ids, begins = self.learn(words)
+            self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+            self.begins = np.append(self.begins, begins[1:] + len(self.ids))
+            self.ids = np.append(self.ids, ids)
 
     def _rows(self, names: list[str], filler: int) -> np.ndarray:
         """Pieces as strings of equal width; characters count from 1, so that padding sorts first."""
@@ -158,21 +173,19 @@ class Encoder:
         return out + self._encode(waiting)
 
     def _encode(self, texts: list[list[str]]) -> list[np.ndarray]:
-        places = {word: i for i, word in enumerate(dict.fromkeys(chain.from_iterable(texts)))}
-        if not places:
-            return [np.zeros(0, np.int32) for _ in texts]
-        learned, waiting, chars = [], [], 0
-        for word in places:
-            waiting.append(word)
-            chars += len(word)
-            if chars > BATCH_CHARS:
-                learned.append(self.learn(waiting))
-                waiting, chars = [], 0
-        if waiting:
-            learned.append(self.learn(waiting))
-        ids = np.concatenate([ids for ids, _ in learned])
-        begins = np.cumsum(np.concatenate([[0], *[np.diff(b) for _, b in learned]]))
-        words = np.fromiter(map(places.__getitem__, chain.from_iterable(texts)), np.int64)
+        if len(self.known) > KNOWN_WORDS:
+            self.forget()
+        waiting, chars = [], 0
+        for word in dict.fromkeys(chain.from_iterable(texts)):
+            if word not in self.known:
+                waiting.append(word)
+                chars += len(word)
+                if chars > BATCH_CHARS:
+                    self.remember(waiting)
+                    waiting, chars = [], 0
+        self.remember(waiting)
+        ids, begins = self.ids, self.begins
+        words = np.fromiter(map(self.known.__getitem__, chain.from_iterable(texts)), np.int64)
         counts = np.diff(begins)[words]
         stops = np.cumsum(counts)
         ids = ids[np.repeat(begins[words] - stops + counts, counts) + np.arange(counts.sum())]

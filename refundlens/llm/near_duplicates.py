@@ -23,9 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refundlens.llm.components import connected_components
 from refundlens.llm.tables import written
 from refundlens.llm.words import mix, ngram_hashes, text_bytes, word_hashes
+from refundlens.operators.components import connected_components
 
 #: A pair of similarity 0.8 shares none of the bands with a probability of 3 in a million.
 BANDS, ROWS = 42, 6
@@ -196,7 +196,7 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent:
 def _compared(docs: DataFrame, key: str, text: str, shingle_words: int, percent: float) -> tuple[DataFrame, ...]:
     """The described rows, the smallest id of each shingle set, and the links (a, b) between those ids.
 
-    The links come as those of the first pass, the same reduced to stars, and those of the second pass.
+    The links come as those of the first pass, reduced to stars, and those of the second pass.
     """
     described = written(
         docs.select(F.col(key).alias("id"), _describe(shingle_words, band_rows(percent / 100))(F.col(text)).alias("found")).select("id", "found.*")
@@ -224,20 +224,7 @@ def _compared(docs: DataFrame, key: str, text: str, shingle_words: int, percent:
     links = _confirmed(stars, sketches, sets, percent, most_bits)
     joined = connected_components(links).select(F.col("component").alias("a"), F.col("node").alias("b"))
     more = written(_unsettled(shared, joined, texts, sets, percent, most_bits))
-    return described, sets_of_one, links, joined, more
-
-
-def near_duplicate_links(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: float = 80
-) -> DataFrame:
-    """Confirmed pairs (a, b) of keys, a < b, that hold the groups of near_duplicates together.
-
-    Every text with a near copy is in a pair. Of a large group not every pair
-    is listed: texts linked with the same text are not compared with each other.
-    """
-    described, sets_of_one, links, _, more = _compared(docs, key, text, shingle_words, percent)
-    equal = described.join(sets_of_one, "digest").where("id != first_id").select(F.col("first_id").alias("a"), F.col("id").alias("b"))
-    return links.union(more).union(equal.distinct())
+    return described, sets_of_one, joined, more
 
 
 def near_duplicates(
@@ -256,7 +243,7 @@ def near_duplicates(
     kept. Rows that share a key count as one document: equal rows get equal
     results. Other columns of docs are not read. No rows give no rows.
     """
-    described, sets_of_one, _, joined, more = _compared(docs, key, text, shingle_words, percent)
+    described, sets_of_one, joined, more = _compared(docs, key, text, shingle_words, percent)
     components = connected_components(joined.union(more))
 
     labelled = sets_of_one.join(components, F.col("first_id") == F.col("node"), "left").select(

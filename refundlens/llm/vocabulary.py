@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from sentencepiece import sentencepiece_model_pb2
 
@@ -43,21 +44,21 @@ class Vocabulary:
         """A character outside the vocabulary: its bytes, or the unknown piece if the model has none for bytes."""
         return [self.bytes[b] for b in character.encode("utf-8", "replace")] if self.bytes else [self.unknown]
 
+    @cached_property
+    def shown(self) -> list[str]:
+        """What each piece adds to a decoded text: itself, one escaped byte, or nothing for control pieces."""
+        text = {
+            NORMAL: lambda p: p,
+            USER_DEFINED: lambda p: p,
+            UNKNOWN: lambda p: " ⁇ ",
+            BYTE: lambda p: bytes([int(p[3:5], 16)]).decode("utf-8", "surrogateescape"),
+        }
+        return [text.get(kind, lambda p: "")(piece) for piece, kind in zip(self.pieces, self.kinds, strict=True)]
+
     def decode(self, ids: list[int]) -> str:
         """The text of a list of piece ids."""
-        out, held = [], bytearray()
-        for i in [*ids, None]:
-            if i is not None and self.kinds[i] == BYTE:
-                held.append(int(self.pieces[i][3:5], 16))
-                continue
-            if held:
-                out.append(held.decode("utf-8", "replace"))
-                held.clear()
-            if i is not None and self.kinds[i] in (NORMAL, USER_DEFINED):
-                out.append(self.pieces[i])
-            elif i == self.unknown:
-                out.append(" ⁇ ")
-        text = "".join(out).replace(SPACE, " ")
+        spelled = "".join(map(self.shown.__getitem__, ids)).encode("utf-8", "surrogateescape")
+        text = spelled.decode("utf-8", "replace").replace(SPACE, " ")
         return text[1:] if self.dummy_prefix and text.startswith(" ") else text
 
 

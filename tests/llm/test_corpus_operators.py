@@ -10,7 +10,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from refundlens.llm.chat import repaired_chats
-from refundlens.llm.encoding import Encoder
+from refundlens.llm.encoding import Encoder, SharedVocabulary, score_range
 from refundlens.llm.exact_duplicates import directory, drop_exact_duplicates, exact_duplicates
 from refundlens.llm.fingerprints import edited_fingerprints
 from refundlens.llm.licenses import fit_licences, licence_notices
@@ -18,6 +18,7 @@ from refundlens.llm.mixing import mix_sources, mixture
 from refundlens.llm.near_duplicates import near_duplicates
 from refundlens.llm.personal_data import KINDS, personal_data, span_summary
 from refundlens.llm.pipeline import without_near_copies
+from refundlens.llm.token_counts import token_count
 from refundlens.llm.toxicity import fit_toxicity, toxicity
 from refundlens.llm.vocabulary import model_path, read_vocabulary
 
@@ -192,3 +193,67 @@ def test_empty_tables(docs):
     for operator in (near_duplicates, exact_duplicates, drop_exact_duplicates, mixture, personal_data, edited_fingerprints):
         assert operator(empty).count() == 0
     assert "TOKENIZER_DIR" in os.environ
+
+
+def test_token_counts_equal_the_best_path(spark):
+    vocabulary = read_vocabulary(model_path())
+    highest, lowest = score_range(vocabulary)
+    pick = random.Random(13)
+    texts = ["", None, "the cat", "   spaces  ", "é 梦 ​", *(" ".join("".join(pick.choice("abcdetion ") for _ in range(9)) for _ in range(5)) for _ in range(60))]
+
+    def best(text):
+        """Pieces of the best-scored way to cut the marked text; of equal ones that with the longest last piece."""
+        total = 0
+        for part in vocabulary.parts(text or ""):
+            at = [(0.0, 0)] + [None] * len(part)
+            for end in range(1, len(part) + 1):
+                for start in range(end):
+                    piece = vocabulary.ids.get(part[start:end])
+                    if piece is None and end - start > 1:
+                        continue
+                    count = len(vocabulary.unknown_ids(part[start:end])) if piece is None else 1
+                    score = lowest - 10 if piece is None else vocabulary.scores[piece]
+                    option = (at[start][0] + score, at[start][1] + count)
+                    if at[end] is None or option[0] > at[end][0]:
+                        at[end] = option
+            total += at[-1][1]
+        return total
+
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = table.select("doc_id", token_count(F.col("text"), SharedVocabulary(spark, vocabulary)).alias("n")).collect()
+    assert {r.doc_id: r.n for r in found} == {i: best(t) for i, t in enumerate(texts)}
+
+
+def test_mixed_sources_come_near_their_targets(spark):
+    # Made-up sources of many documents of very different lengths; one holds most of them.
+    pick = random.Random(17)
+    rows = [(i, " ".join(["w"] * int(pick.paretovariate(1.2) * 5)), pick.choice("aaaaaabcd")) for i in range(4000)]
+    found = mixture(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for source in "abcd":
+        own = [r for r in found if r.of_source == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= max(0.05 * own[0].target, max(r.size for r in own))
+
+
+def test_documents_that_share_an_id_are_mixed_by_source(spark):
+    rows = [(1, "a b", "x"), (1, "a b c d e f g h", "y"), (2, "a b", "x"), (3, "z", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    copies = {(r.doc_id, r.of_source): r.copies for r in mixture(docs).collect()}
+    found = mix_sources(docs).groupBy("doc_id", "source").count().collect()
+    assert {(r.doc_id, r.source): r["count"] for r in found} == {k: n for k, n in copies.items() if n}
+
+
+def test_pipeline_on_small_and_empty_tables(spark, scratch):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    words = [f"word{i}" for i in range(60)]
+    texts = [" ".join(words), " ".join(words).upper(), " ".join([*words, "more"]), None, "", *(f"plain text number {i} of many" for i in range(30))]
+    labels = [(i, 1, int(i % 9 == 5)) for i in range(35)]
+    for name, keep in (("small", True), ("empty", False)):
+        docs = [(i, t, "en", "ab"[i % 2], len(t or "")) for i, t in enumerate(texts) if keep]
+        spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/{name}/documents.parquet")
+        marks = spark.createDataFrame(labels if keep else [], "doc_id long, quality int, toxic int")
+        marks.write.parquet(f"{scratch}/{name}/labels.parquet")
+    found = corpus_pipeline.run(spark, f"{scratch}/small")
+    assert found.columns == ["doc_id", "text", "lang", "source", "n_chars", "token_ids"]
+    kept = {r.doc_id for r in found.collect()}
+    assert len(kept & {0, 1, 2}) <= 1 and kept
+    assert corpus_pipeline.run(spark, f"{scratch}/empty").count() == 0
