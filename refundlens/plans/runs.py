@@ -502,6 +502,16 @@ def abuse_model_scoring(spark: SparkSession, tables_dir: str, model_path: str |
     return spark.read.parquet(out)
 
 
+def explain_model_scores(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """What each feature adds to the abuse probability of every flagged customer; trains a model first if none is saved."""
+    from refundlens.operators import abuse_model
+
+    path = _model_path(spark, tables_dir, model_path)
+    if not abuse_model.has_current_model(spark, path):
+        abuse_model.train_abuse_model(spark, _orders(spark, tables_dir), _reviews(spark, tables_dir), path)
+    return abuse_model.explain_scores(spark, _orders(spark, tables_dir), path)
+
+
 def synthesize_refund_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labels the orders parsed from the export lines, which carry no customers or refunds."""
     from refundlens.operators import labelling

@@ -10,6 +10,7 @@ import random
 import re
 import unicodedata
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,3 +117,25 @@ def test_model_quality_and_saved_scores(spark, sf01, scratch):
     assert [r["Customer_ID"] for r in top] == [r["Customer_ID"] for r in best]
     holdout = scores.where(F.col("holdout"))
     assert holdout.where(~F.col("labelled")).count() == 0
+
+
+def test_shapley_values_equal_all_orders():
+    steps, start = np.array([0.7, -1.2, 0.0, 2.5]), -1.0
+    output = lambda used: 1 / (1 + np.exp(-(start + sum(steps[i] for i in used))))
+    wanted = np.zeros(4)
+    for order in itertools.permutations(range(4)):
+        for place, i in enumerate(order):
+            wanted[i] += (output(order[: place + 1]) - output(order[:place])) / 24
+    found = abuse_model.shapley_values(steps, start)
+    assert found == pytest.approx(wanted, abs=1e-12) and found[2] == 0
+
+
+def test_contributions_add_up_to_the_saved_models_score(spark, sf01, scratch):
+    orders = tables.read_food_orders(spark, f"{sf01}/food_orders.parquet")
+    reviews = tables.read_review_outcomes(spark, f"{sf01}/review_outcomes.parquet")
+    abuse_model.train_abuse_model(spark, orders, reviews, f"{scratch}/explained")
+    rows = abuse_model.explain_scores(spark, orders, f"{scratch}/explained").toPandas()
+    scores = abuse_model.score_customers(spark, orders, f"{scratch}/explained").toPandas().set_index("Customer_ID")["abuse_probability"]
+    per = rows.groupby("Customer_ID").agg(total=("contribution", "sum"), score=("abuse_probability", "first"), base=("base_probability", "first"), n=("feature", "nunique"))
+    assert len(per) and (per["n"] == len(abuse_model.FEATURES)).all() and per["base"].nunique() == 1
+    assert np.allclose(per["total"], per["score"] - per["base"], atol=1e-6) and np.allclose(per["score"], scores[per.index], atol=1e-9)
