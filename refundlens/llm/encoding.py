@@ -230,7 +230,9 @@ def encode(text: Column, shared: SharedVocabulary) -> Column:
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def ids(texts: pa.Array) -> pa.Array:
-        return pa.array(_encoder(shared).encode(texts.to_pylist()), pa.list_(pa.int32()))
+        found = _encoder(shared).encode(texts.to_pylist())
+        stops = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        return pa.ListArray.from_arrays(stops, np.concatenate([*found, np.zeros(0, np.int32)]))
 
     return ids(text)
 
@@ -240,8 +242,9 @@ def decode(ids: Column, shared: SharedVocabulary) -> Column:
 
     @F.arrow_udf(T.StringType())
     def text(rows: pa.Array) -> pa.Array:
-        vocabulary = shared.value
-        return pa.array([vocabulary.decode(row.values.to_pylist() if row.is_valid else []) for row in rows], pa.string())
+        vocabulary, pieces = shared.value, rows.flatten().to_numpy(zero_copy_only=False)
+        stops = np.cumsum([0, *rows.value_lengths().fill_null(0).to_pylist()])
+        return pa.array([vocabulary.decode(pieces[a:b].tolist()) for a, b in zip(stops[:-1], stops[1:], strict=True)], pa.string())
 
     return text(ids)
 
