@@ -1,11 +1,12 @@
 """SentencePiece encoding by suffix-array matching, and decoding.
 
-The distinct words of a batch of texts are joined to one index text. Its suffixes are sorted, every piece of the vocabulary finds the
-range of suffixes that begin with it by binary search, and the occurrences,
-sorted by position, are the edges of a graph over the text. Relaxing the edges
-in order, for all words at once, gives each word's encoding: the path of the best score for a unigram
-model; for a model of merged pairs the only path on which no two neighbours
-would have been merged otherwise.
+The distinct words of a batch of texts are joined to one index text. Its
+suffixes are sorted, every piece of the vocabulary finds the range of suffixes
+that begin with it by binary search, and the occurrences, sorted by position,
+are the edges of a graph over the text. Relaxing the edges in order, for all
+words at once, gives each word's encoding: the path of the best score for a
+unigram model; for a model of merged pairs the only path on which no two
+neighbours would have been merged otherwise.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,10 +26,67 @@ from refundlens.llm.vocabulary import USER_DEFINED, Vocabulary
 BATCH_CHARS = 1 << 20
 #: Words whose ids a worker keeps; beyond these it starts anew with the next batch.
 KNOWN_WORDS = 400_000
+#: Pairs of neighbouring pieces whose verdict a worker keeps, as a power of two; a new pair replaces the one in its place.
+KNOWN_PAIRS = 20
 #: State of a position: not reached, or reached without a piece that a next one could merge with.
 UNREACHED, ALONE = -2, -1
 
 
+class Merging:
+    """Tells which neighbouring pieces a model of merged pairs leaves apart.
+
+    For every piece it keeps the merges that build it from its characters, in
+    order: their scores, and the first and the last part after each. Two
+    neighbours stay apart if, while both are built, best merge first, no merge
+    of the last part of one with the first part of the other ever comes first.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        ids, scores = vocabulary.ids, vocabulary.scores
+        parts = {p: i for i, p in enumerate(dict.fromkeys(chain(ids, chain.from_iterable(ids))))}
+        shape = len(vocabulary.pieces), max(map(len, ids), default=1)
+        self.steps = np.full(shape, -np.inf)
+        self.firsts, self.lasts = np.zeros(shape, np.int32), np.zeros(shape, np.int32)
+        self.whole = np.zeros(len(vocabulary.pieces), bool)
+        across = {}
+        for piece, number in ids.items():
+            now, step = list(piece), 0
+            while True:
+                self.firsts[number, step], self.lasts[number, step] = parts[now[0]], parts[now[-1]]
+                merges = [(-scores[ids[a + b]], i) for i, (a, b) in enumerate(zip(now, now[1:])) if a + b in ids]
+                if not merges:
+                    break
+                cost, i = min(merges)
+                now[i : i + 2] = [now[i] + now[i + 1]]
+                self.steps[number, step] = -cost
+                step += 1
+            self.whole[number] = len(now) == 1
+            for cut in range(1, len(piece)):
+                if piece[:cut] in parts and piece[cut:] in parts:
+                    across[parts[piece[:cut]] * len(parts) + parts[piece[cut:]]] = scores[number]
+        self.parts = len(parts)
+        self.across = np.array([*sorted(across), np.iinfo(np.int64).max])
+        self.across_scores = np.array([*map(across.__getitem__, sorted(across)), -np.inf])
+
+    def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether merging the characters of each pair of pieces gives just these two (left -1: no left piece)."""
+        apart = self.whole[right] & ((left < 0) | self.whole[left])
+        open_pairs = np.flatnonzero(apart & (left >= 0))
+        i = j = np.zeros(len(open_pairs), np.int64)
+        while len(open_pairs):
+            a, b = left[open_pairs], right[open_pairs]
+            keys = self.lasts[a, i].astype(np.int64) * self.parts + self.firsts[b, j]
+            at = np.searchsorted(self.across, keys)
+            joined = np.where(self.across[at] == keys, self.across_scores[at], -np.inf)
+            in_left, in_right = self.steps[a, i], self.steps[b, j]
+            merged = (joined > in_left) & (joined >= in_right)  # of equal merges the leftmost comes first
+            apart[open_pairs[merged]] = False
+            more = ~merged & (np.maximum(in_left, in_right) > -np.inf)
+            left_first = in_left >= in_right
+            open_pairs, i, j = open_pairs[more], (i + left_first)[more], (j + ~left_first)[more]
+        return apart
+
+
 class Encoder:
     """Encodes texts with one vocabulary."""
 
@@ -44,7 +102,8 @@ class Encoder:
         bonus = np.array(vocabulary.kinds) == USER_DEFINED
         lengths = np.array([len(p) for p in vocabulary.pieces])
         self.gains = np.append(np.where(bonus, lengths * highest - 0.1, vocabulary.scores), lowest - 10)
-        self.pairs, self.verdicts = np.zeros(0, np.int64), np.zeros(0, bool)
+        self.pairs, self.verdicts = np.full(1 << KNOWN_PAIRS, -1), np.zeros(1 << KNOWN_PAIRS, bool)
+        self.merging = Merging(vocabulary) if vocabulary.merges else None
         self.forget()
 
     def forget(self) -> None:
@@ -127,31 +186,14 @@ class Encoder:
         left = np.where(left == outside, ALONE, left)
         usable = np.flatnonzero((left != UNREACHED) & (piece != outside))
         keys = (left[usable] + 1) * outside + piece[usable]
-        at = np.minimum(np.searchsorted(self.pairs, keys), max(0, len(self.pairs) - 1))
-        new = np.sort(keys[self.pairs[at] != keys] if len(self.pairs) else keys)
+        places = (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - KNOWN_PAIRS)).astype(np.int64)
+        apart, new = self.verdicts[places], np.flatnonzero(self.pairs[places] != keys)
         if len(new):
-            new = new[np.diff(new, prepend=-1) > 0]
-            settled = [self._settled(int(k) // outside - 1, int(k) % outside) for k in new]
-            keyed, verdicts = np.append(self.pairs, new), np.append(self.verdicts, settled)
-            order = np.argsort(keyed)
-            self.pairs, self.verdicts = keyed[order], verdicts[order].astype(bool)
-            at = np.searchsorted(self.pairs, keys)
-        chosen = usable[self.verdicts[at]] if len(keys) else usable
+            pairs, which = np.unique(keys[new], return_inverse=True)
+            apart[new] = self.merging.stay_apart(pairs // outside - 1, pairs % outside)[which]
+            self.pairs[places[new]], self.verdicts[places[new]] = keys[new], apart[new]
         alone = np.flatnonzero((piece == outside) & (left != UNREACHED))
-        return np.concatenate([alone, chosen])  # a piece to the same end comes later and replaces it
-
-    def _settled(self, left: int, right: int) -> bool:
-        """Whether merging the characters of two neighbouring pieces gives just these two (-1: no left piece)."""
-        pieces, ids = self.vocabulary.pieces, self.vocabulary.ids
-        scores = self.vocabulary.scores
-        wanted = ([pieces[left]] if left >= 0 else []) + [pieces[right]]
-        parts = list("".join(wanted))
-        while True:
-            merges = [(-scores[ids[a + b]], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ids]
-            if not merges:
-                return parts == wanted
-            i = min(merges)[1]
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        return np.concatenate([alone, usable[apart]])  # a piece to the same end comes later and replaces it
 
     def _scored(self, best: np.ndarray, start: np.ndarray, end: np.ndarray, piece: np.ndarray) -> np.ndarray:
         """The edge of the best score to each end; of equal ones that with the longest piece."""
@@ -202,17 +244,6 @@ def score_range(vocabulary: Vocabulary) -> tuple[float, float]:
     return max(normal, default=0.0), min(normal, default=0.0)
 
 
-_encoders: dict[int, Encoder] = {}
-
-
-def _encoder(shared) -> Encoder:
-    """The worker's encoder for a broadcast vocabulary."""
-    if shared.id not in _encoders:
-        _encoders.clear()
-        _encoders[shared.id] = Encoder(shared.value)
-    return _encoders[shared.id]
-
-
 class SharedVocabulary:
     """A vocabulary sent once to every executor (a file's pieces: a few megabytes at most)."""
 
@@ -225,12 +256,17 @@ class SharedVocabulary:
         return self._sent.value
 
 
-def encode(text: Column, shared: SharedVocabulary) -> Column:
-    """array<int>: the piece ids of a text; a null or empty text has none."""
+def encode(text: Column, spark: SparkSession, vocabulary: Vocabulary) -> Column:
+    """array<int>: the piece ids of a text; a null or empty text has none.
+
+    The encoder's tables are built once and sent to every executor (some ten
+    megabytes); each worker adds the words that it has seen to its own copy.
+    """
+    encoder = spark.sparkContext.broadcast(Encoder(vocabulary))
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def ids(texts: pa.Array) -> pa.Array:
-        found = _encoder(shared).encode(texts.to_pylist())
+        found = encoder.value.encode(texts.to_pylist())
         stops = np.cumsum([0, *map(len, found)], dtype=np.int32)
         return pa.ListArray.from_arrays(stops, np.concatenate([*found, np.zeros(0, np.int32)]))
 
@@ -250,7 +286,10 @@ def decode(ids: Column, shared: SharedVocabulary) -> Column:
 
 
 def with_token_ids(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", name: str = "token_ids") -> DataFrame:
-    """docs with the array column `name` of each text's piece ids (`_name` if docs has it already)."""
+    """docs with the array column `name` of each text's piece ids (`_name` if docs has it already).
+
+    Every row is kept, repeated ones too; an empty table stays empty.
+    """
     if name.lower() in {c.lower() for c in docs.columns}:
         name = free_name(docs, name)
-    return docs.withColumn(name, encode(F.col(text), SharedVocabulary(docs.sparkSession, vocabulary)))
+    return docs.withColumn(name, encode(F.col(text), docs.sparkSession, vocabulary))

@@ -10,7 +10,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from refundlens.llm.chat import repaired_chats
-from refundlens.llm.encoding import Encoder, SharedVocabulary, score_range
+from refundlens.llm.encoding import Encoder, Merging, SharedVocabulary, score_range
 from refundlens.llm.exact_duplicates import directory, drop_exact_duplicates, exact_duplicates
 from refundlens.llm.fingerprints import edited_fingerprints
 from refundlens.llm.licenses import fit_licences, licence_notices
@@ -176,6 +176,26 @@ def test_encoding_equals_the_library():
     assert [encoder.vocabulary.decode(ids) for ids in found] == library.decode(found)
 
 
+def test_neighbours_stay_apart_as_if_merged_together():
+    vocabulary = read_vocabulary(model_path())
+    pick, merging = random.Random(8), Merging(vocabulary)
+    short = [i for p, i in vocabulary.ids.items() if len(p) < 4]
+    pairs = [(pick.choice([-1, *short]), pick.choice(short)) for _ in range(3000)]
+
+    def merged(text):
+        """Merges the best pair of neighbours, the leftmost of equal ones, until none is a piece."""
+        parts = list(text)
+        while found := [(-vocabulary.scores[vocabulary.ids[a + b]], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in vocabulary.ids]:
+            i = min(found)[1]
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        return parts
+
+    names = [[vocabulary.pieces[i] for i in pair if i >= 0] for pair in pairs]
+    found = merging.stay_apart(*np.array(pairs).T)
+    assert found.tolist() == [merged("".join(wanted)) == wanted for wanted in names]
+    assert 0 < found.sum() < len(found)
+
+
 def test_repaired_chats_are_legal(spark):
     # Made-up chat turns.
     rows = [(1, i, r, f"t{i}") for i, r in enumerate(["assistant", "user", "user", "system", None, "user"])] + [(2, 0, "user", None), (None, None, "x", "")]
