@@ -13,7 +13,7 @@ from refundlens.llm.chat import repaired_chats
 from refundlens.llm.encoding import Encoder, Merging, SharedVocabulary, score_range
 from refundlens.llm.exact_duplicates import directory, drop_exact_duplicates, exact_duplicates
 from refundlens.llm.fingerprints import edited_fingerprints
-from refundlens.llm.licenses import fit_licences, licence_notices
+from refundlens.llm.licenses import LicenceModel, fit_licences, licence_notices
 from refundlens.llm.mixing import mix_sources, mixture
 from refundlens.llm.near_duplicates import near_duplicates
 from refundlens.llm.personal_data import KINDS, personal_data, span_summary
@@ -161,9 +161,30 @@ def test_licence_threshold_covers_all_paragraphs(spark):
     rows += [" ".join(pick.sample(["gnu", "general", "public", "gpl", "redistribute", "program", "w1", "w2"], 8)) for _ in range(20)]
     docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
     model = fit_licences(docs, fit_documents=5)
-    scores = np.concatenate([model.false_scores(np.frombuffer(t.encode(), np.uint8)) for t in rows])
-    expected = np.quantile(scores, 0.999, method="inverted_cdf")
-    assert expected > 0.5 and model.threshold == pytest.approx(min(0.9, expected))
+    lowest = LicenceModel(model.weights, 0.5)
+    scores = np.concatenate(lowest.false_scores([np.frombuffer(t.encode(), np.uint8) for t in rows]))
+    assert model.threshold == pytest.approx(max(0.5, np.quantile(scores, 0.999, method="inverted_cdf")))
+
+
+def test_licences_in_wordings_without_a_template(spark):
+    # Made-up documents; German ones hold the word "mit", which is no licence.
+    notices = [
+        (["Apache", "MIT"], "Dual licensed under MIT or Apache-2.0"),
+        (["MIT"], 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR\nIMPLIED, INCLUDING BUT NOT LIMITED TO'),
+        (["LGPL"], "This package is free software; redistribute it under the terms of the GNU Lesser General Public License, version 2.1"),
+        (["LGPL"], "The library comes under the LGPL v3 license"),
+        (["GPL"], "You can copy this tool under the GNU General Public License"),
+        (["BSD"], "The code is made available under the new BSD license"),
+        ([], "Er kam mit dem Hund unter die Brücke und ging mit ihm nach Hause"),
+        ([], "Her driving license was renewed under the new terms of the city"),
+    ]
+    pick = random.Random(5)
+    plain = lambda: " ".join(pick.choice(["the", "of", "a", "use", "mit", "und"] + [f"w{i}" for i in range(60)]) for _ in range(40))
+    rows = [(i, f"{plain()}\n\n{notice}\n\n{plain()}") for i, (_, notice) in enumerate(notices)] + [(100 + i, plain()) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: sorted(n.family for n in r.notices) for r in licence_notices(docs, fit_licences(docs)).collect()}
+    assert found == {i: notices[i][0] if i < len(notices) else [] for i, _ in rows}
+    assert licence_notices(docs.limit(0), fit_licences(docs.limit(0))).count() == 0
 
 
 def test_encoding_equals_the_library():
