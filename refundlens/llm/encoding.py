@@ -23,9 +23,11 @@ from refundlens.llm.tables import free_name
 from refundlens.llm.vocabulary import USER_DEFINED, Vocabulary
 
 #: Characters of texts, and of their distinct words, that are indexed at once; a longer word is a batch by itself.
-BATCH_CHARS = 1 << 20
+BATCH_CHARS = 1 << 18
+#: Texts taken from an Arrow batch at once.
+BATCH_TEXTS = 1000
 #: Words whose ids a worker keeps; beyond these it starts anew with the next batch.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 150_000
 #: Pairs of neighbouring pieces whose verdict a worker keeps, as a power of two; a new pair replaces the one in its place.
 KNOWN_PAIRS = 20
 #: State of a position: not reached, or reached without a piece that a next one could merge with.
@@ -266,9 +268,12 @@ def encode(text: Column, spark: SparkSession, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def ids(texts: pa.Array) -> pa.Array:
-        found = encoder.value.encode(texts.to_pylist())
-        stops = np.cumsum([0, *map(len, found)], dtype=np.int32)
-        return pa.ListArray.from_arrays(stops, np.concatenate([*found, np.zeros(0, np.int32)]))
+        rows = [pa.array([], pa.list_(pa.int32()))]
+        for start in range(0, len(texts), BATCH_TEXTS):
+            found = encoder.value.encode(texts[start : start + BATCH_TEXTS].to_pylist())
+            stops = np.cumsum([0, *map(len, found)], dtype=np.int32)
+            rows.append(pa.ListArray.from_arrays(stops, np.concatenate(found)))
+        return pa.concat_arrays(rows)
 
     return ids(text)
 
