@@ -214,7 +214,7 @@ class Encoder:
             if chars > BATCH_CHARS:
                 out += self._encode(waiting)
                 waiting, chars = [], 0
-        return out + self._encode(waiting)
+        return out + self._encode(waiting) if waiting else out
 
     def _encode(self, texts: list[list[str]]) -> list[np.ndarray]:
         if len(self.known) > KNOWN_WORDS:

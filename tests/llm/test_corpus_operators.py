@@ -10,7 +10,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from refundlens.llm.chat import repaired_chats
-from refundlens.llm.encoding import Encoder, Merging, SharedVocabulary, score_range
+from refundlens.llm.encoding import BATCH_CHARS, Encoder, Merging, SharedVocabulary, score_range
 from refundlens.llm.exact_duplicates import directory, drop_exact_duplicates, exact_duplicates
 from refundlens.llm.fingerprints import edited_fingerprints
 from refundlens.llm.licenses import LicenceModel, fit_licences, licence_notices
@@ -197,6 +197,13 @@ def test_encoding_equals_the_library():
     assert [encoder.vocabulary.decode(ids) for ids in found] == library.decode(found)
 
 
+def test_a_batch_may_end_with_the_last_text():
+    encoder = Encoder(read_vocabulary(model_path()))
+    filling = "two words " * (BATCH_CHARS // 10 + 1)
+    for texts in ([filling], ["one", filling], [filling, "one"], [filling, filling], []):
+        assert [len(ids) for ids in encoder.encode(texts)] == [len(encoder.encode([t, ""])[0]) for t in texts]
+
+
 def test_neighbours_stay_apart_as_if_merged_together():
     vocabulary = read_vocabulary(model_path())
     pick, merging = random.Random(8), Merging(vocabulary)
