@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refundlens.functions.expressions import canonical_reason, parse_dayfirst
-from refundlens.sources.tables import FOOD_ORDER_COLUMNS
+from refundlens.sources.tables import FOOD_ORDER_COLUMNS, distinct_rows
 
 CLEAN_COLUMNS = tuple(name for name, _ in FOOD_ORDER_COLUMNS)
 
@@ -20,7 +20,7 @@ def clean_orders(orders: DataFrame) -> DataFrame:
     multi-delivery counts become 0. Other columns keep their values.
     The median is one aggregated row broadcast to every task.
     """
-    distinct = orders.select(*CLEAN_COLUMNS).distinct()
+    distinct = distinct_rows(orders.select(*CLEAN_COLUMNS), orders.count(), "ID")
     median = distinct.agg(F.median("Delivery_person_Age").alias("_age_median"))
     filled = distinct.crossJoin(F.broadcast(median))
     return filled.select(
