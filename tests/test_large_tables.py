@@ -30,3 +30,9 @@ def test_cleaning_takes_more_tasks_for_more_rows(orders):
     clean = cleaning.clean_orders(orders)
     assert clean.count() == 200
     assert clean.rdd.getNumPartitions() == 80
+
+
+def test_a_larger_export_has_more_files(spark, orders, tmp_path):
+    back = run_export_orders_csv(spark, cleaning.clean_orders(orders), str(tmp_path / "csv"))
+    assert back.count() == 200
+    assert back.select(F.input_file_name()).distinct().count() > 40
