@@ -94,10 +94,11 @@ def _checked_rows(orders: DataFrame) -> DataFrame:
 
 def passing_orders(orders: DataFrame) -> DataFrame:
     """Distinct orders that break no rule, all columns as stored."""
-    return _checked_rows(orders).where(F.size("rules") == 0).drop("rules").distinct()
+    good = _checked_rows(orders).where(F.size("rules") == 0).drop("rules")
+    return distinct_rows(good, orders.count(), "ID")
 
 
 def quarantined_orders(orders: DataFrame) -> DataFrame:
     """Distinct orders that break at least one rule, with the sorted names of those rules."""
     bad = _checked_rows(orders).where(F.size("rules") > 0)
-    return bad.withColumn("rules", F.array_sort("rules")).distinct()
+    return distinct_rows(bad.withColumn("rules", F.array_sort("rules")), orders.count(), "ID")

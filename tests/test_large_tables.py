@@ -36,3 +36,10 @@ def test_a_larger_export_has_more_files(spark, orders, tmp_path):
     back = run_export_orders_csv(spark, cleaning.clean_orders(orders), str(tmp_path / "csv"))
     assert back.count() == 200
     assert back.select(F.input_file_name()).distinct().count() > 40
+
+
+@pytest.mark.parametrize("build", [cleaning.passing_orders, cleaning.quarantined_orders])
+def test_validation_takes_more_tasks_for_more_rows(orders, build):
+    checked = build(orders)
+    assert checked.count() == 100
+    assert checked.rdd.getNumPartitions() == 80
