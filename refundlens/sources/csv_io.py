@@ -109,7 +109,8 @@ def read_raw_orders_csv(spark: SparkSession, path: str, columns=None) -> DataFra
     """Reads raw order CSV exports: a header in each file, any column order, missing-value words.
 
     Spark applies one column order to all files, so the fields are read by
-    position and named by their own file's header. Every field is read as
+    position and named by their own file's header; where each column stands is
+    looked up once per file. Every field is read as
     text, missing-value words and empty fields become null, and known columns
     are cast by name: numbers through double (so 36.0 gives 36 for whole-number
     columns), booleans from True/False, the day-first date kept as text.
@@ -124,6 +125,10 @@ def read_raw_orders_csv(spark: SparkSession, path: str, columns=None) -> DataFra
     headers = _file_headers(spark, path)
     width = headers.agg(F.max(F.size("header"))).first()[0] or 1
     found = {r.name for r in headers.select(F.explode("header").alias("name")).distinct().collect()}  # column names
+    extra = sorted(found - {n for n, _ in columns})
+    names = [*[n for n, _ in columns], *extra]
+    places = F.array(*[F.array_position("header", F.lit(n)).cast("int") - 1 for n in names])  # -1: not in this file
+    placed = written(headers.select("of_file", "header", places.alias("places")))
     fields = [f"_field{i}" for i in range(width)]
     raw = (
         spark.read.options(**CSV_OPTIONS | {"header": "false"})
@@ -131,18 +136,16 @@ def read_raw_orders_csv(spark: SparkSession, path: str, columns=None) -> DataFra
         .schema(", ".join(f"{f} string" for f in fields))
         .csv(path)
         .select(F.array(*fields).alias("fields"), F.col("_metadata.file_path").alias("file"))
-        .join(headers, F.col("file") == F.col("of_file"))
+        .join(placed, F.col("file") == F.col("of_file"))
     )
-    position = lambda name: F.array_position("header", F.lit(name)).cast("int")
     clean = lambda f: F.regexp_replace(f, r"^\x{FEFF}", "")
-    is_header = F.transform(F.slice("fields", 1, F.size("header")), clean) == F.col("header")
-
-    def cleaned(name):
-        value = F.when(position(name) > 0, F.get("fields", position(name) - 1))
-        return F.when(~value.isin(list(RAW_MISSING_WORDS)), value)
+    same_names = F.transform(F.slice("fields", 1, F.size("header")), clean) == F.col("header")
+    is_header = F.when(clean(F.get("fields", F.lit(0))) == F.get("header", F.lit(0)), same_names)  # most rows differ in the first field
+    found_values = F.transform("places", lambda place: F.get("fields", place))
+    values = F.transform(found_values, lambda value: F.when(~value.isin(list(RAW_MISSING_WORDS)), value))
 
     def typed(name, typ):
-        c = cleaned(name)
+        c = F.get("values", F.lit(names.index(name)))
         if typ in ("bigint", "int"):
             d = c.try_cast("double")
             return F.when(d == F.floor(d), d.cast(typ))
@@ -150,6 +153,5 @@ def read_raw_orders_csv(spark: SparkSession, path: str, columns=None) -> DataFra
             return F.when(F.lower(c) == "true", F.lit(True)).when(F.lower(c) == "false", F.lit(False))
         return c if typ == "string" else c.try_cast(typ)
 
-    extra = sorted(found - {n for n, _ in columns})
-    rows = raw.where(~F.coalesce(is_header, F.lit(False)))
-    return rows.select(*[typed(n, t).alias(n) for n, t in columns], *[cleaned(c).alias(c) for c in extra])
+    rows = raw.where(~F.coalesce(is_header, F.lit(False))).select(values.alias("values"))
+    return rows.select(*[typed(n, t).alias(n) for n, t in columns], *[typed(n, "string").alias(n) for n in extra])

@@ -43,3 +43,11 @@ def test_validation_takes_more_tasks_for_more_rows(orders, build):
     checked = build(orders)
     assert checked.count() == 100
     assert checked.rdd.getNumPartitions() == 80
+
+
+def test_raw_columns_are_located_once_per_file(spark, orders, tmp_path):
+    for part, columns in enumerate((orders.columns, orders.columns[::-1])):
+        write_csv(orders.select(*columns), str(tmp_path / f"part={part}"))
+    raw = read_raw_orders_csv(spark, str(tmp_path / "*"))
+    assert "array_position" not in _plan(raw)
+    assert raw.distinct().exceptAll(orders.distinct()).count() == 0 and raw.count() == 800
