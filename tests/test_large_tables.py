@@ -51,3 +51,11 @@ def test_raw_columns_are_located_once_per_file(spark, orders, tmp_path):
     raw = read_raw_orders_csv(spark, str(tmp_path / "*"))
     assert "array_position" not in _plan(raw)
     assert raw.distinct().exceptAll(orders.distinct()).count() == 0 and raw.count() == 800
+
+
+def test_features_shuffle_the_orders_once(orders):
+    features = abuse_model.customer_features(orders)
+    found = {r.Customer_ID: (r.orders, r.restaurants) for r in features.collect()}
+    assert found == {f"c{i}": (10.0, 7.0) for i in range(20)}
+    plan = _plan(features)
+    assert "hashpartitioning(ID#" not in plan and "ReusedExchange" in plan
