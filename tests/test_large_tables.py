@@ -59,3 +59,19 @@ def test_features_shuffle_the_orders_once(orders):
     assert found == {f"c{i}": (10.0, 7.0) for i in range(20)}
     plan = _plan(features)
     assert "hashpartitioning(ID#" not in plan and "ReusedExchange" in plan
+
+
+def test_each_step_of_the_fit_reads_only_labelled_customers(spark, orders, tmp_path, monkeypatch):
+    day = dt.datetime(2024, 4, 1)
+    cases = [(i, f"c{i}", day, day, "confirmed_abuse" if i % 2 else "cleared", "a", None) for i in range(16)]
+    plans, pipeline = [], abuse_model._pipeline
+
+    class Watched:
+        def fit(self, train):
+            plans.append(_plan(train))
+            return pipeline().fit(train)
+
+    monkeypatch.setattr(abuse_model, "_pipeline", Watched)
+    scores, _ = abuse_model.train_abuse_model(spark, orders, spark.createDataFrame(cases, tables.ddl(tables.REVIEW_COLUMNS)), str(tmp_path / "model"))
+    assert scores.count() == 20
+    assert len(plans) == 1 and "Filter (" not in plans[0] and "InMemoryTableScan" not in plans[0]
