@@ -10,7 +10,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from refundlens.llm.chat import repaired_chats
-from refundlens.llm.encoding import BATCH_CHARS, Encoder, Merging, SharedVocabulary, score_range
+from refundlens.llm.encoding import BATCH_CHARS, Encoder, Merging, SharedVocabulary, score_range, with_token_ids
 from refundlens.llm.exact_duplicates import directory, drop_exact_duplicates, exact_duplicates
 from refundlens.llm.fingerprints import edited_fingerprints
 from refundlens.llm.licenses import LicenceModel, fit_licences, licence_notices
@@ -204,6 +204,14 @@ def test_a_batch_may_end_with_the_last_text():
         assert [len(ids) for ids in encoder.encode(texts)] == [len(encoder.encode([t, ""])[0]) for t in texts]
 
 
+def test_documents_may_end_with_a_text_that_fills_a_batch(spark):
+    rows = [(1, "one two"), (2, None), (3, "two words " * (BATCH_CHARS // 10 + 1))]
+    docs, vocabulary = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), read_vocabulary(model_path())
+    found = {r.doc_id: r.token_ids for r in with_token_ids(docs, vocabulary).collect()}
+    library = sentencepiece.SentencePieceProcessor(model_file=model_path())
+    assert found == {i: library.encode(text or "") for i, text in rows}
+
+
 def test_neighbours_stay_apart_as_if_merged_together():
     vocabulary = read_vocabulary(model_path())
     pick, merging = random.Random(8), Merging(vocabulary)
